@@ -61,12 +61,14 @@ def add_contributions(with_drivers: DataFrame) -> DataFrame:
     return with_drivers.select("*", *rules.contribution_columns())
 
 
-PRIORITY_ORDER = [
-    F.desc_nulls_last("value_change_26"),
-    F.asc_nulls_last("row_id"),
-    F.asc_nulls_last("country"),
-    F.asc_nulls_last("driver_row_id"),
-]
+def priority_order() -> list:
+    """Report order: signed 26-week value change, largest first, then source position."""
+    return [
+        F.desc_nulls_last("value_change_26"),
+        F.asc_nulls_last("row_id"),
+        F.asc_nulls_last("country"),
+        F.asc_nulls_last("driver_row_id"),
+    ]
 
 
 def rank_priority(contributions: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def rank_priority(contributions: DataFrame) -> DataFrame:
     The change is signed; missing changes go last and ties are broken by
     row, country and driver row.
     """
-    return with_positions(contributions, ["dataset_id"], PRIORITY_ORDER)
+    return with_positions(contributions, ["dataset_id"], priority_order())
 
 
 def top_priority(ranked: DataFrame, n: int = 5) -> DataFrame:

@@ -37,6 +37,8 @@ def with_positions(
     partitions; there are at most two such groups per partition, so that
     offset table is bounded by twice the partition count and is broadcast.
     Rows equal on every sort key may take their positions in either order.
+    Runs one Spark job at once to checkpoint the numbered rows; needs
+    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
     """
     groups = list(group_cols)
     order = _cols(order_cols)
@@ -47,9 +49,14 @@ def with_positions(
         .withColumn("_gkey", F.to_json(F.struct(*_cols(groups))))
     )
     in_part = Window.partitionBy("_part", "_gkey")
-    numbered = ranged.withColumn(
-        "_local", F.row_number().over(in_part.orderBy(*order)) - 1
-    ).withColumn("_n", F.count(F.lit(1)).over(in_part))
+    # Materialised once (reliable checkpoint in the shared folder), so the row
+    # numbers and the offsets below read the same partitioning even if a
+    # stage is recomputed after an executor is lost.
+    numbered = (
+        ranged.withColumn("_local", F.row_number().over(in_part.orderBy(*order)) - 1)
+        .withColumn("_n", F.count(F.lit(1)).over(in_part))
+        .checkpoint(eager=True)
+    )
     per_part = numbered.groupBy("_part", "_gkey").agg(F.max("_n").alias("_n"))
     by_group = Window.partitionBy("_gkey")
     spanning = (

@@ -161,19 +161,47 @@ def dominant_value_driver(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- risks
 
 
-def classify_momentum_risk(spark: SparkSession, source_dir: str, owner: str) -> DataFrame:
-    """Every scored row with the momentum-risk label of ``owner``."""
-    return pen.classify_momentum_risk(scored_penetration(spark, source_dir), owner)
+def with_risk_owner(
+    scored: DataFrame,
+    usable: DataFrame,
+    owner: str | None,
+    preferred: str = s.DEFAULT_PREFERRED_OWNER,
+) -> DataFrame:
+    """Scored rows with ``_risk_owner``: ``owner``, or each dataset's default owner.
+
+    Without an owner the report follows the upload app: the preferred name or
+    its escaped forms, else the dataset's first owner in code-point order.
+    """
+    if owner is not None:
+        return scored.withColumn("_risk_owner", F.lit(owner))
+    defaults = own.default_owner(usable, preferred).select(
+        "dataset_id", F.col("owner").alias("_risk_owner")
+    )
+    return scored.join(defaults, "dataset_id", "left")
+
+
+def _scored_with_owner(spark: SparkSession, source_dir: str, owner: str | None) -> DataFrame:
+    usable = usable_penetration(spark, source_dir)
+    return with_risk_owner(pen.score_opportunities(usable), usable, owner)
+
+
+def classify_momentum_risk(
+    spark: SparkSession, source_dir: str, owner: str | None = None
+) -> DataFrame:
+    """Every scored row with the momentum-risk label of ``owner`` (default: per dataset)."""
+    scored = _scored_with_owner(spark, source_dir, owner)
+    return pen.classify_momentum_risk(scored, F.col("_risk_owner")).select(*s.SCORED_COLS, "risk")
 
 
-def filter_owner(spark: SparkSession, source_dir: str, owner: str) -> DataFrame:
+def filter_owner(spark: SparkSession, source_dir: str, owner: str | None = None) -> DataFrame:
     """One owner's scored rows, at risk or not."""
-    return pen.only_owner(scored_penetration(spark, source_dir), owner)
+    scored = _scored_with_owner(spark, source_dir, owner)
+    return pen.only_owner(scored, F.col("_risk_owner")).select(*s.SCORED_COLS)
 
 
-def risk_report(spark: SparkSession, source_dir: str, owner: str) -> DataFrame:
+def risk_report(spark: SparkSession, source_dir: str, owner: str | None = None) -> DataFrame:
     """One owner's at-risk rows with their measures and flags."""
-    return pen.risk_report(scored_penetration(spark, source_dir), owner)
+    return pen.risk_report(_scored_with_owner(spark, source_dir, owner), F.col("_risk_owner"))
 
 
 def risk_report_all_owners(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -259,7 +287,7 @@ def priority_per_request(
         top, ingested_drivers(spark, source_dir), carry=["request_id"]
     )
     shares = drv.add_contributions(with_drivers)
-    ranked = with_positions(shares, ["request_id"], drv.PRIORITY_ORDER)
+    ranked = with_positions(shares, ["request_id"], drv.priority_order())
     return ranked.select("request_id", *s.PRIORITY_REPORT_COLS)
 
 
@@ -301,9 +329,11 @@ def flag_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.flag_counts(scored_penetration(spark, source_dir))
 
 
-def risk_counts(spark: SparkSession, source_dir: str, owner: str) -> DataFrame:
+def risk_counts(spark: SparkSession, source_dir: str, owner: str | None = None) -> DataFrame:
     """Rows per risk label for ``owner``, over all rows and over the owner's rows."""
-    return profile.risk_counts(classify_momentum_risk(spark, source_dir, owner), owner)
+    scored = _scored_with_owner(spark, source_dir, owner)
+    classified = pen.classify_momentum_risk(scored, F.col("_risk_owner"))
+    return profile.risk_counts(classified, F.col("_risk_owner"))
 
 
 def null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
