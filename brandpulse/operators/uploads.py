@@ -17,9 +17,19 @@ UPLOAD_COLS = [
 ]
 
 
+def delay_micros() -> F.Column:
+    """Microseconds from upload to arrival of the log row (zone-free)."""
+    return F.expr("timestampdiff(MICROSECOND, uploaded_at, received_at)")
+
+
 def delay_seconds() -> F.Column:
     """Whole seconds from upload to arrival of the log row, truncated toward zero."""
-    return F.expr("(unix_micros(received_at) - unix_micros(uploaded_at)) div 1000000").cast("long")
+    return F.expr("timestampdiff(MICROSECOND, uploaded_at, received_at) div 1000000").cast("long")
+
+
+def epoch_micros(name: str) -> F.Column:
+    """Microseconds since 1970-01-01 of a zone-free timestamp column."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {name})")
 
 
 def unique_uploads(log: DataFrame) -> DataFrame:
@@ -100,11 +110,14 @@ def late_uploads(log: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     its log row arrived earlier. A suffix minimum of arrival times over
     later uploads answers that without comparing pairs.
     """
-    micros = F.unix_micros("uploaded_at")
-    later = Window.partitionBy("dataset_id").orderBy(micros).rangeBetween(1, Window.unboundedFollowing)
+    later = (
+        Window.partitionBy("dataset_id")
+        .orderBy(epoch_micros("uploaded_at"))
+        .rangeBetween(1, Window.unboundedFollowing)
+    )
     rows = clean_log(log).withColumn("_min_later", F.min("received_at").over(later))
     out_of_order = F.coalesce(F.col("_min_later") < F.col("received_at"), F.lit(False))
-    late = (F.unix_micros("received_at") - micros) > F.lit(max_delay_seconds * 1_000_000)
+    late = delay_micros() > F.lit(max_delay_seconds * 1_000_000)
     return rows.filter(late | out_of_order).select(
         "upload_id",
         "dataset_id",
@@ -121,7 +134,7 @@ def daily_activity(log: DataFrame, changes: DataFrame, late_seconds: int = 3600)
     flagged = uploads.join(
         changes.select("upload_id").withColumn("_changed", F.lit(True)), "upload_id", "left"
     )
-    late = (F.unix_micros("received_at") - F.unix_micros("uploaded_at")) > F.lit(late_seconds * 1_000_000)
+    late = delay_micros() > F.lit(late_seconds * 1_000_000)
     return (
         flagged.groupBy(F.window("uploaded_at", "1 day").alias("w"))
         .agg(

@@ -80,12 +80,14 @@ def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
+# Times in the delivered tables carry no zone (wall-clock UTC), so they are
+# read as TIMESTAMP_NTZ and results never depend on the session time zone.
 S, D, L, I, TS, B = (
     T.StringType(),
     T.DoubleType(),
     T.LongType(),
     T.IntegerType(),
-    T.TimestampType(),
+    T.TimestampNTZType(),
     T.BinaryType(),
 )
 
