@@ -11,6 +11,9 @@ from brandpulse.functions.missing import nan_to_null
 from brandpulse.operators.ordering import top_n_within, with_positions
 
 
+DRIVER_MEASURE_NAMES = list(s.DRIVER_MEASURES)
+
+
 def ingest_drivers(raw: DataFrame) -> DataFrame:
     """Normalise a delivered driver table the way the workbook path does.
 
