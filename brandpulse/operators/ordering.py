@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brandpulse.sources.sinks import materialize
+
 
 def _cols(names: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in names]
@@ -37,7 +39,7 @@ def with_positions(
     partitions; there are at most two such groups per partition, so that
     offset table is bounded by twice the partition count and is broadcast.
     Rows equal on every sort key may take their positions in either order.
-    Runs one Spark job at once to checkpoint the numbered rows; needs
+    Runs one Spark job at once to store the numbered rows; needs
     ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``).
     """
     groups = list(group_cols)
@@ -49,13 +51,14 @@ def with_positions(
         .withColumn("_gkey", F.to_json(F.struct(*_cols(groups))))
     )
     in_part = Window.partitionBy("_part", "_gkey")
-    # Materialised once (reliable checkpoint in the shared folder), so the row
-    # numbers and the offsets below read the same partitioning even if a
-    # stage is recomputed after an executor is lost.
-    numbered = (
-        ranged.withColumn("_local", F.row_number().over(in_part.orderBy(*order)) - 1)
-        .withColumn("_n", F.count(F.lit(1)).over(in_part))
-        .checkpoint(eager=True)
+    # Materialised once in the shared folder, so the row numbers and the
+    # offsets below read the same partitioning even if a stage is recomputed
+    # after an executor is lost.
+    numbered = materialize(
+        ranged.withColumn("_local", F.row_number().over(in_part.orderBy(*order)) - 1).withColumn(
+            "_n", F.count(F.lit(1)).over(in_part)
+        ),
+        "positions",
     )
     per_part = numbered.groupBy("_part", "_gkey").agg(F.max("_n").alias("_n"))
     by_group = Window.partitionBy("_gkey")
@@ -106,3 +109,55 @@ def top_n_within(
         pre.withColumn(name, (F.row_number().over(final) - 1).cast("long"))
         .filter(F.col(name) < n)
     )
+
+
+def with_later_min(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_col: str,
+    value_col: str,
+    name: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``name``: the minimum of ``value_col`` over rows of the group with a greater ``order_col``.
+
+    Null when no row of the group has a greater order value. Rows are
+    range-partitioned on (group, order), so equal order values share a
+    partition and a hot group spans many partitions. Each partition takes
+    its own suffix minimum; only groups crossing partition boundaries (at
+    most two per partition) need the minimum of later partitions, from a
+    table bounded by twice the partition count.
+    """
+    groups = list(group_cols)
+    n = num_partitions or _num_partitions(df)
+    ranged = (
+        df.repartitionByRange(n, *_cols(groups), F.col(order_col))
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_gkey", F.to_json(F.struct(*_cols(groups))))
+    )
+    in_part = Window.partitionBy("_part", "_gkey")
+    later = in_part.orderBy(F.col(order_col)).rangeBetween(1, Window.unboundedFollowing)
+    local = materialize(
+        ranged.withColumn("_local_min", F.min(value_col).over(later)).withColumn(
+            "_part_min", F.min(value_col).over(in_part)
+        ),
+        "later_min",
+    )
+    per_part = local.groupBy("_part", "_gkey").agg(F.min("_part_min").alias("_part_min"))
+    by_group = Window.partitionBy("_gkey")
+    spanning = (
+        per_part.withColumn("_parts", F.count(F.lit(1)).over(by_group))
+        .withColumn(
+            "_later",
+            F.min("_part_min").over(by_group.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)),
+        )
+        .filter(F.col("_parts") > 1)
+        .select("_part", "_gkey", "_later")
+    )
+    joined = local.join(F.broadcast(spanning), on=["_part", "_gkey"], how="left")
+    return joined.withColumn(
+        name,
+        F.when(F.col("_later").isNull(), F.col("_local_min"))
+        .when(F.col("_local_min").isNull(), F.col("_later"))
+        .otherwise(F.least("_local_min", "_later")),
+    ).drop("_part", "_gkey", "_local_min", "_part_min", "_later")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brandpulse.operators.ordering import with_later_min, with_positions
+
 UPLOAD_COLS = [
     "upload_id",
     "dataset_id",
@@ -91,13 +93,21 @@ def content_changes(log: DataFrame) -> DataFrame:
     """Uploads whose content differs from the dataset's previous upload (first uploads too).
 
     Uploads are ordered by upload time, then id, so the order in which log
-    rows arrived does not matter. The window holds one dataset's uploads,
-    which is one row per upload of one workbook.
+    rows arrived does not matter. Each upload's position within its dataset
+    comes from the skew-safe positions, and the previous upload is found by
+    a join on (dataset, position - 1), so no single task orders a whole dataset.
     """
-    ordered = Window.partitionBy("dataset_id").orderBy("uploaded_at", "upload_id")
+    ranked = with_positions(
+        unique_uploads(log).select("upload_id", "dataset_id", "digest", "uploaded_at"),
+        ["dataset_id"],
+        [F.asc("uploaded_at"), F.asc("upload_id")],
+        name="_pos",
+    )
+    previous = ranked.select(
+        "dataset_id", (F.col("_pos") + 1).alias("_pos"), F.col("digest").alias("previous_digest")
+    )
     return (
-        unique_uploads(log)
-        .withColumn("previous_digest", F.lag("digest").over(ordered))
+        ranked.join(previous, ["dataset_id", "_pos"], "left")
         .filter(F.col("previous_digest").isNull() | (F.col("digest") != F.col("previous_digest")))
         .select("upload_id", "dataset_id", "digest", "previous_digest", "uploaded_at")
     )
@@ -107,15 +117,16 @@ def late_uploads(log: DataFrame, max_delay_seconds: int = 3600) -> DataFrame:
     """Uploads whose log row arrived more than ``max_delay_seconds`` late or out of order.
 
     Out of order: another upload of the same dataset was uploaded later but
-    its log row arrived earlier. A suffix minimum of arrival times over
-    later uploads answers that without comparing pairs.
+    its log row arrived earlier. The minimum arrival time over strictly later
+    uploads (a skew-safe suffix minimum) answers that without comparing pairs.
     """
-    later = (
-        Window.partitionBy("dataset_id")
-        .orderBy(epoch_micros("uploaded_at"))
-        .rangeBetween(1, Window.unboundedFollowing)
+    rows = with_later_min(
+        clean_log(log).withColumn("_t", epoch_micros("uploaded_at")),
+        ["dataset_id"],
+        "_t",
+        "received_at",
+        "_min_later",
     )
-    rows = clean_log(log).withColumn("_min_later", F.min("received_at").over(later))
     out_of_order = F.coalesce(F.col("_min_later") < F.col("received_at"), F.lit(False))
     late = delay_micros() > F.lit(max_delay_seconds * 1_000_000)
     return rows.filter(late | out_of_order).select(

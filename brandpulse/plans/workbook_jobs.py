@@ -20,7 +20,7 @@ from brandpulse.operators import owners as own
 from brandpulse.operators import penetration as pen
 from brandpulse.operators import workbook as wb
 from brandpulse.plans import table_jobs
-from brandpulse.sources.sinks import run_folder, write_table
+from brandpulse.sources.sinks import materialize, run_folder, write_table
 from brandpulse.sources.tables import read_table
 
 
@@ -29,9 +29,9 @@ class Workbooks:
 
     The role-tagged cells are persisted (memory, spilling to disk) because
     every stage reads them; the small derived tables (headers, violations)
-    and the tidy penetration and driver rows are checkpointed to the shared
-    folder, which cuts their lineage: a lost executor recomputes from those
-    files, not from the raw cells.
+    and the tidy penetration and driver rows are stored in the shared folder,
+    which cuts their lineage: a lost executor recomputes from those files,
+    not from the raw cells.
     """
 
     def __init__(self, catalog: DataFrame, cells: DataFrame):
@@ -47,11 +47,17 @@ class Workbooks:
 
     @cached_property
     def rcells(self) -> DataFrame:
-        return wb.role_cells(self.cells, self.catalog).persist(StorageLevel.MEMORY_AND_DISK)
+        tagged = wb.role_cells(self.cells, self.catalog)
+        cores = tagged.sparkSession.sparkContext.defaultParallelism
+        if tagged.rdd.getNumPartitions() < cores:
+            # Few input splits (small or few files): spread the cells over every core once,
+            # since every stage below reads them. Large inputs keep their scan splits.
+            tagged = tagged.repartition(cores)
+        return tagged.persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def headers(self) -> DataFrame:
-        return wb.resolve_headers(self.rcells).checkpoint()
+        return materialize(wb.resolve_headers(self.rcells), "headers")
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -62,12 +68,12 @@ class Workbooks:
 
     @cached_property
     def selection_violations(self) -> DataFrame:
-        return wb.check_sheet_selection(self.catalog).checkpoint()
+        return materialize(wb.check_sheet_selection(self.catalog), "selection")
 
     @cached_property
     def header_checks(self) -> tuple[DataFrame, DataFrame]:
         header, stray = wb.header_violations(self.catalog, self.rcells, self.headers)
-        return header.checkpoint(), stray
+        return materialize(header, "header_checks"), stray
 
     @cached_property
     def loadable(self) -> DataFrame:
@@ -77,12 +83,11 @@ class Workbooks:
             self.datasets()
             .join(self.selection_violations, "dataset_id", "left_anti")
             .join(header, "dataset_id", "left_anti")
-            .checkpoint()
         )
 
     @cached_property
     def penetration(self) -> DataFrame:
-        return wb.load_penetration(self.rcells, self.labels, self.loadable).checkpoint()
+        return materialize(wb.load_penetration(self.rcells, self.labels, self.loadable), "penetration")
 
     @cached_property
     def owner_violations(self) -> DataFrame:
@@ -99,17 +104,16 @@ class Workbooks:
         return (
             self.selection_violations.unionByName(header)
             .unionByName(self.owner_violations)
-            .checkpoint()
         )
 
     @cached_property
     def valid(self) -> DataFrame:
         """Datasets without any violation."""
-        return self.datasets().join(self.violations, "dataset_id", "left_anti").checkpoint()
+        return materialize(self.datasets().join(self.violations, "dataset_id", "left_anti"), "valid")
 
     @cached_property
     def drivers(self) -> DataFrame:
-        return wb.load_value_drivers(self.rcells, self.headers, self.loadable).checkpoint()
+        return materialize(wb.load_value_drivers(self.rcells, self.headers, self.loadable), "drivers")
 
 
 # ---------------------------------------------------------------- sheets

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from brandpulse.session import new_run_id, output_root
+from brandpulse.session import new_run_id, output_root, shared_dir
 
 
 def run_folder(df: DataFrame, table: str, out_dir: str | None = None, run_id: str | None = None) -> str:
@@ -44,3 +44,15 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once, store it as Parquet in the shared folder and read it back.
+
+    Later stages read the stored files, so a lost executor recomputes from
+    them rather than from the raw inputs, and the plan runs exactly once
+    (a reliable RDD checkpoint would compute an unpersisted plan twice).
+    """
+    path = f"{shared_dir(df.sparkSession)}/brandpulse-stages/{label}-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

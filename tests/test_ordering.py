@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from brandpulse.operators.ordering import top_n_within, with_positions
+from brandpulse.operators.ordering import top_n_within, with_later_min, with_positions
 
 
 def _rows(seed=7, n=3000):
@@ -57,3 +57,18 @@ def test_top_n_keeps_first_rows_of_each_group(spark):
     assert sorted((k, sorted(v)) for k, v in seen.items()) == sorted(
         (k, sorted(p for p in v if p < 3)) for k, v in expected.items()
     )
+
+
+def test_later_min_matches_brute_force_with_ties_and_a_hot_group(spark):
+    import random as _r
+
+    rnd = _r.Random(11)
+    rows = []
+    for i in range(2000):
+        g = "hot" if i % 3 == 0 else f"g{rnd.randrange(30)}"
+        rows.append((g, rnd.randrange(60), None if rnd.random() < 0.05 else float(rnd.randrange(1000)), i))
+    df = spark.createDataFrame(rows, "g string, t long, v double, i long").repartition(4)
+    got = {r.i: r.m for r in with_later_min(df, ["g"], "t", "v", "m", num_partitions=9).collect()}
+    for g, t, _, i in rows:
+        later = [v for g2, t2, v, _ in rows if g2 == g and t2 > t and v is not None]
+        assert got[i] == (min(later) if later else None), i
