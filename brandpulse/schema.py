@@ -32,11 +32,9 @@ DRIVER_MEASURES = [
     for m in ("value_change", "due_buyers", "due_frequency", "due_spend")
 ]
 DRIVER_KEYS = ["countries", "category", "brand"]
-DRIVER_COLS = ["dataset_id", "driver_row_id", *DRIVER_KEYS, *DRIVER_MEASURES]
 CONTRIBUTIONS = [f"contribution_{d}_{w}" for w in HORIZONS for d in DRIVER_PARTS]
 
 WITH_DRIVERS_COLS = [*SCORED_COLS, "driver_row_id", *DRIVER_MEASURES]
-RANKED_COLS = [*WITH_DRIVERS_COLS, *CONTRIBUTIONS, "position"]
 
 # Columns of the priority report delivered to users.
 PRIORITY_REPORT_COLS = [

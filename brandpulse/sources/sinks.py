@@ -38,14 +38,6 @@ def write_table(
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append rows to a table that grows over runs (logs, streaming sinks)."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, store it as Parquet in the shared folder and read it back.
 

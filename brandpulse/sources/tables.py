@@ -49,9 +49,3 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     declared = TABLE_SCHEMAS[name]
     df = spark.read.parquet(table_path(source_dir, name))
     return enforce_schema(df, declared, name)
-
-
-def read_stream_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Read a delivered table as a stream of new files, with its declared schema."""
-    declared = TABLE_SCHEMAS[name]
-    return spark.readStream.schema(declared).parquet(table_path(source_dir, name))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
 
 from brandpulse import schema as s
 from brandpulse.operators import drivers as drv
