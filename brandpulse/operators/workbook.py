@@ -158,7 +158,7 @@ def measure_column_labels(headers: DataFrame) -> DataFrame:
     other horizons, whose columns are ignored downstream.
     """
     horizon = F.regexp_extract(F.col("h3"), r"(\d+)\s*[Ww]", 1)
-    horizon = F.when(horizon != "", horizon.cast("int"))
+    horizon = F.when(horizon != "", horizon.try_cast("int"))
     is_change = F.coalesce(F.upper(F.col("h0")).contains("YA"), F.lit(False))
     metric = F.when(
         horizon.isin(26, 52),
