@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the table jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the table jobs return.
 
 Each constant is a query over the delivered tables registered as views
 under their own names (``brand_penetration``, ``brand_drivers``,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the upload-log jobs, over ``workbook_uploads``,
+"""Expected-result SQL (DuckDB dialect) for the upload-log jobs, over ``workbook_uploads``,
 ``ingest_log`` and ``workbook_files`` registered as views."""
 
 LATEST_UPLOADS = """

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the workbook jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the workbook jobs return.
 
 Queries run over ``sheet_cells`` and ``sheet_catalog`` registered as views.
 Validation details are free text, so the checks are stated by dataset and

@@ -1,4 +1,4 @@
-"""Table jobs against their reference SQL, on the regular and the odd tables."""
+"""Table jobs against their expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ OWNER_CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     sf_dir = f"{data_root}/{folder}"
     df = job(spark, sf_dir)
@@ -57,7 +57,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("owner", [OWNER, None])
 @pytest.mark.parametrize("name", sorted(OWNER_CASES))
-def test_owner_queries_match_reference_sql(spark, data_root, folder, name, owner):
+def test_owner_queries_match_expected_sql(spark, data_root, folder, name, owner):
     job, sql = OWNER_CASES[name]
     sf_dir = f"{data_root}/{folder}"
     df = job(spark, sf_dir, owner)

@@ -1,4 +1,4 @@
-"""Upload-log jobs against their reference SQL."""
+"""Upload-log jobs against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     sf_dir = f"{data_root}/{folder}"
     df = job(spark, sf_dir)

@@ -1,4 +1,4 @@
-"""Workbook jobs against their reference SQL, on the regular and the odd tables."""
+"""Workbook jobs against their expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ RULES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, data_root, folder, name):
+def test_matches_expected_sql(spark, data_root, folder, name):
     job, sql = CASES[name]
     sf_dir = f"{data_root}/{folder}"
     df = job(spark, sf_dir)
@@ -43,7 +43,7 @@ def test_matches_reference_sql(spark, data_root, folder, name):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(RULES))
-def test_rules_match_reference_sql(spark, data_root, folder, name):
+def test_rules_match_expected_sql(spark, data_root, folder, name):
     job, sql = RULES[name]
     sf_dir = f"{data_root}/{folder}"
     got = job(spark, sf_dir).select("dataset_id", "rule").collect()
