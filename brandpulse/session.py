@@ -1,4 +1,4 @@
-"""Session settings and the shared folder that jobs write to."""
+"""The shared folder that jobs write to, and run names."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
 
