@@ -295,3 +295,127 @@ def with_owner(sql: str, owner: str | None) -> str:
         lit = "'" + owner.replace("'", "''") + "'"
         owners = f"select distinct dataset_id, {lit} as owner from brand_penetration"
     return sql.replace("{owners}", owners)
+
+# Unicode White_Space characters, as stripped from owner names and keys.
+_WS = "".join(
+    chr(c)
+    for c in [9, 10, 11, 12, 13, 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+_WS_CLASS = "[" + "".join(f"\\x{{{ord(c):04x}}}" for c in _WS) + "]"
+
+OWNER_NAME_VARIANTS = f"""
+with n as (
+  select dataset_id, brand_owner,
+    upper(regexp_replace(trim(regexp_replace(brand_owner, '&(amp;)+', '&', 'g'), '{_WS}'),
+                         '{_WS_CLASS}+', ' ', 'g')) as normal_owner
+  from brand_penetration where brand_owner is not null
+)
+select dataset_id, normal_owner, list_sort(list(distinct brand_owner)) as variants, count(*)::bigint as n_rows
+from n group by dataset_id, normal_owner having count(distinct brand_owner) >= 2
+"""
+
+NULL_COUNTS = " union all ".join(
+    [
+        f"select 'brand_penetration' as table_name, '{c}' as column_name, "
+        f"count(*) filter (where {c} is null{' or isnan(' + c + ')' if c in _MEAS else ''})::bigint as n_missing "
+        f"from brand_penetration"
+        for c in ["dataset_id", "row_id", *_PEN.split(", "), "country", *_MEAS]
+    ]
+    + [
+        f"select 'brand_drivers', '{c}', "
+        f"count(*) filter (where {c} is null{' or isnan(' + c + ')' if c in _DRV else ''})::bigint "
+        f"from brand_drivers"
+        for c in [
+            "dataset_id", "driver_row_id", "countries", "market", "channel", "category", "segment",
+            "manufacturer", "brand", "sub_brand", *_DRV,
+        ]
+    ]
+)
+
+UNMATCHED_TOP_OPPORTUNITIES = f"""
+with near as (
+  select distinct dataset_id, lower(trim(countries, '{_WS}')) as c, lower(trim(category, '{_WS}')) as k,
+    lower(trim(brand, '{_WS}')) as b
+  from ({INGESTED_DRIVERS}) d
+)
+select o.dataset_id, o.row_id, {", ".join("o." + c for c in _PEN.split(", "))}, o.country,
+  {", ".join("o." + m for m in _MEAS)},
+  exists (select 1 from near where near.dataset_id = o.dataset_id and near.c = lower(trim(o.country, '{_WS}'))
+          and near.k = lower(trim(o.category, '{_WS}')) and near.b = lower(trim(o.brand, '{_WS}'))) as near_match
+from ({OPPORTUNITIES_WITH_DRIVERS}) o where o.driver_row_id is null
+"""
+
+
+def resolved_requests(usable_sql: str) -> str:
+    """Request resolution against the usable penetration rows given by ``usable_sql``."""
+    return f"""
+with u as ({usable_sql}),
+owners as (select distinct dataset_id, brand_owner from u where brand_owner is not null),
+defaults as (
+  select dataset_id, brand_owner as owner from owners
+  qualify row_number() over (partition by dataset_id order by
+    case when brand_owner = 'PROCTER & GAMBLE' then 1 when brand_owner = 'PROCTER &amp; GAMBLE' then 2
+         when brand_owner = 'PROCTER &amp;amp; GAMBLE' then 3 else 4 end, brand_owner) = 1
+),
+st as (
+  select r.*, case when r.dataset_id not in (select dataset_id from u) then 'no_data'
+    when r.tangible_threshold < 0 or r.growing_threshold < 0 then 'negative_threshold' else 'ok' end as status
+  from owner_requests r
+)
+select st.request_id, st.dataset_id, st.status,
+  case when st.status = 'ok' then coalesce(o.brand_owner, d.owner) end as owner,
+  coalesce(st.tangible_threshold, 2.0::double) as tangible_threshold,
+  coalesce(st.growing_threshold, 0.2::double) as growing_threshold
+from st left join owners o on o.dataset_id = st.dataset_id and o.brand_owner = st.owner
+left join defaults d on d.dataset_id = st.dataset_id
+"""
+
+
+_USABLE = f"select * from ({INGESTED_PENETRATION}) i where status = 'ok'"
+
+
+def requested_risks(usable_sql: str) -> str:
+    """Risk rows of every resolved request over the usable rows given by ``usable_sql``."""
+    return f"""
+with u as ({usable_sql}), r as ({resolved_requests(usable_sql)}),
+s as (
+  select r.request_id, u.*, r.owner,
+    u.pen_52 > r.tangible_threshold as tangible, u.pen_26_vs_ya > r.growing_threshold as growing,
+    u.pen_26_vs_ya > u.pen_52_vs_ya as accelerating
+  from u join r on u.dataset_id = r.dataset_id and u.brand_owner = r.owner where r.status = 'ok'
+),
+l as (
+  select *, tangible and growing and accelerating as top_opportunity,
+    case when pen_52_vs_ya > 0 and pen_26_vs_ya < pen_52_vs_ya then 'Growth Deceleration'
+         when pen_52_vs_ya < 0 and pen_26_vs_ya < pen_52_vs_ya then 'Decline Acceleration' else 'No' end as risk
+  from s
+)
+select request_id, {_RISK_COLS} from l where risk <> 'No'
+"""
+
+
+TABLE_RISK_REPORT = requested_risks(_USABLE)
+
+PRIORITY_PER_REQUEST = f"""
+with u as ({_USABLE}), r as ({resolved_requests(_USABLE)}),
+s as (
+  select r.request_id, u.*,
+    u.pen_52 > r.tangible_threshold as tangible, u.pen_26_vs_ya > r.growing_threshold as growing,
+    u.pen_26_vs_ya > u.pen_52_vs_ya as accelerating
+  from u join r on u.dataset_id = r.dataset_id where r.status = 'ok'
+),
+t as (select *, tangible and growing and accelerating as top_opportunity from s),
+j as (
+  select t.*, d.driver_row_id, {", ".join(f"d.{m}" for m in _DRV)}
+  from t left join ({INGESTED_DRIVERS}) d on t.dataset_id = d.dataset_id and t.country = d.countries
+    and t.category = d.category and t.brand = d.brand
+  where t.top_opportunity
+),
+c as (select *, {_CONTRIB} from j),
+p as (
+  select *, (row_number() over (partition by request_id order by value_change_26 desc nulls last,
+    row_id asc nulls last, country asc nulls last, driver_row_id asc nulls last) - 1)::bigint as position
+  from c
+)
+select request_id, {_REPORT} from p
+"""

@@ -8,6 +8,7 @@ rule only (``*_RULES``).
 from __future__ import annotations
 
 from brandpulse.functions.missing import ERROR_VALUES, MISSING_TOKENS
+from brandpulse.plans import table_sql
 
 _MISSING = ", ".join("'" + t.replace("'", "''") + "'" for t in sorted(set(MISSING_TOKENS) | set(ERROR_VALUES)))
 # Unicode White_Space characters, as trimmed from driver periods.
@@ -311,3 +312,42 @@ select sel.dataset_id, coalesce(n_countries, 0)::bigint as n_countries,
   coalesce(n_data_rows, 0)::bigint as n_data_rows, parent
 from sel left join c using (dataset_id) left join r using (dataset_id) left join p using (dataset_id)
 """
+
+
+NO_OWNER_RULES = f"""
+select dataset_id, 'no_owner' as rule from ({_LOADABLE}) l
+where dataset_id not in (select dataset_id from ({LOAD_PENETRATION}) p)
+"""
+
+VALIDATION_RULES = f"""
+select * from ({SELECTION_RULES}) a union all select * from ({HEADER_RULES}) b
+union all select * from ({NO_OWNER_RULES}) c
+"""
+
+_VALID = f"""
+select distinct dataset_id from sheet_catalog
+where dataset_id not in (select dataset_id from ({VALIDATION_RULES}) v)
+"""
+
+# The workbook reports are the table reports over the valid workbooks' tidy rows.
+_AS_TABLES = (
+    "with brand_penetration as ("
+    + f"select * from ({LOAD_PENETRATION}) p where dataset_id in ({_VALID})"
+    + "), brand_drivers as ("
+    + f"select * from ({LOAD_VALUE_DRIVERS}) d where dataset_id in ({_VALID})"
+    + ") "
+)
+
+WORKBOOK_PRIORITY_REPORT = _AS_TABLES + f"select * from ({table_sql.TABLE_PRIORITY_REPORT}) q"
+
+WORKBOOK_RISK_REPORT = _AS_TABLES + f"select * from ({table_sql.TABLE_RISK_REPORT}) q"
+
+_PEN_COLS = (
+    "dataset_id, row_id, people, currency, total_panel, total_outlets, category, brand_owner, brand, "
+    "country, pen_26, pen_26_vs_ya, pen_52, pen_52_vs_ya"
+)
+
+REQUEST_RESOLUTION = table_sql.resolved_requests(
+    f"select {_PEN_COLS} from ({table_sql.INGESTED_PENETRATION}) a where status = 'ok' "
+    f"union all select {_PEN_COLS} from ({LOAD_PENETRATION}) b"
+)
