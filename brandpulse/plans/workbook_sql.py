@@ -351,3 +351,14 @@ REQUEST_RESOLUTION = table_sql.resolved_requests(
     f"select {_PEN_COLS} from ({table_sql.INGESTED_PENETRATION}) a where status = 'ok' "
     f"union all select {_PEN_COLS} from ({LOAD_PENETRATION}) b"
 )
+
+BATCH_BRAND_REPORTS = _AS_TABLES + f"""
+select c.dataset_id,
+  case when c.dataset_id in (select dataset_id from ({_VALID}) v) then 'ok' else 'held_back' end as status,
+  coalesce(p.n, 0)::bigint as priority_rows, coalesce(r.n, 0)::bigint as risk_rows
+from (select distinct dataset_id from sheet_catalog) c
+left join (select dataset_id, count(*) as n from ({table_sql.TABLE_PRIORITY_REPORT}) x group by 1) p
+  using (dataset_id)
+left join (select dataset_id, count(*) as n from ({table_sql.with_owner(table_sql.RISK_REPORT, None)}) y
+           group by 1) r using (dataset_id)
+"""

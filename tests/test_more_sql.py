@@ -19,6 +19,7 @@ CASES = {
     "request_resolution": (wj.request_resolution, wq.REQUEST_RESOLUTION),
     "workbook_priority_report": (wj.workbook_priority_report, wq.WORKBOOK_PRIORITY_REPORT),
     "workbook_risk_report": (wj.workbook_risk_report, wq.WORKBOOK_RISK_REPORT),
+    "batch_brand_reports": (wj.batch_brand_reports, wq.BATCH_BRAND_REPORTS),
 }
 
 
