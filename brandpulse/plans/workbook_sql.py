@@ -8,7 +8,7 @@ rule only (``*_RULES``).
 from __future__ import annotations
 
 from brandpulse.functions.missing import ERROR_VALUES, MISSING_TOKENS
-from brandpulse.plans import table_sql
+from brandpulse.plans import table_sql, upload_sql
 
 _MISSING = ", ".join("'" + t.replace("'", "''") + "'" for t in sorted(set(MISSING_TOKENS) | set(ERROR_VALUES)))
 # Unicode White_Space characters, as trimmed from driver periods.
@@ -362,3 +362,9 @@ left join (select dataset_id, count(*) as n from ({table_sql.TABLE_PRIORITY_REPO
 left join (select dataset_id, count(*) as n from ({table_sql.with_owner(table_sql.RISK_REPORT, None)}) y
            group by 1) r using (dataset_id)
 """
+
+# A first incremental run: the changed workbooks of the upload log, with their batch outcome.
+INCREMENTAL_WORKBOOK_REFRESH = f"""
+select ch.dataset_id, ch.digest, b.status, b.priority_rows, b.risk_rows
+from ({upload_sql.CHANGED_WORKBOOKS}) ch join ({BATCH_BRAND_REPORTS}) b using (dataset_id)
+"""

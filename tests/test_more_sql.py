@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from brandpulse.plans import delivery_jobs as dj
 from brandpulse.plans import table_jobs as tj
 from brandpulse.plans import table_sql as tq
 from brandpulse.plans import workbook_jobs as wj
@@ -20,6 +21,7 @@ CASES = {
     "workbook_priority_report": (wj.workbook_priority_report, wq.WORKBOOK_PRIORITY_REPORT),
     "workbook_risk_report": (wj.workbook_risk_report, wq.WORKBOOK_RISK_REPORT),
     "batch_brand_reports": (wj.batch_brand_reports, wq.BATCH_BRAND_REPORTS),
+    "incremental_workbook_refresh": (dj.incremental_workbook_refresh, wq.INCREMENTAL_WORKBOOK_REFRESH),
 }
 
 
