@@ -368,3 +368,8 @@ INCREMENTAL_WORKBOOK_REFRESH = f"""
 select ch.dataset_id, ch.digest, b.status, b.priority_rows, b.risk_rows
 from ({upload_sql.CHANGED_WORKBOOKS}) ch join ({BATCH_BRAND_REPORTS}) b using (dataset_id)
 """
+
+# Reports refreshed from the upload stream: the batch outcome of logged, decoded workbooks.
+STREAMING_REPORT_REFRESH = f"""
+select * from ({BATCH_BRAND_REPORTS}) b where dataset_id in (select dataset_id from workbook_uploads)
+"""
