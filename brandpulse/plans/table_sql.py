@@ -419,3 +419,11 @@ p as (
 )
 select request_id, {_REPORT} from p
 """
+
+REPORT_EXPORT = f"""
+select dataset_id, 'priority' as kind, null::bigint as request_id, null::varchar as owner, count(*)::bigint as rows
+from ({TABLE_PRIORITY_REPORT}) p group by dataset_id
+union all
+select dataset_id, 'risks', request_id, any_value(owner), count(*)::bigint
+from ({TABLE_RISK_REPORT}) r group by dataset_id, request_id
+"""

@@ -22,6 +22,7 @@ CASES = {
     "workbook_risk_report": (wj.workbook_risk_report, wq.WORKBOOK_RISK_REPORT),
     "batch_brand_reports": (wj.batch_brand_reports, wq.BATCH_BRAND_REPORTS),
     "incremental_workbook_refresh": (dj.incremental_workbook_refresh, wq.INCREMENTAL_WORKBOOK_REFRESH),
+    "report_export": (dj.report_export, tq.REPORT_EXPORT),
 }
 
 
