@@ -270,8 +270,9 @@ def priority_per_request(
 ) -> DataFrame:
     """The priority report of each runnable request, with that request's thresholds.
 
-    Accelerating does not depend on thresholds, so rows failing it are
-    dropped before rows are paired with requests.
+    Being accelerating and the driver match do not depend on thresholds, so
+    drivers are attached once to the accelerating rows before those rows
+    are paired with the requests of their dataset.
     """
     usable = usable_penetration(spark, source_dir)
     resolved = _resolved_requests(spark, source_dir, usable, preferred)
@@ -281,13 +282,19 @@ def priority_per_request(
         F.col("tangible_threshold").alias("_t"),
         F.col("growing_threshold").alias("_g"),
     )
-    candidates = usable.filter(rules.accelerating()).join(ok, "dataset_id", "inner")
-    top = _score_with_request(candidates).filter(F.col("top_opportunity"))
-    with_drivers = drv.attach_drivers(
-        top, ingested_drivers(spark, source_dir), carry=["request_id"]
+    candidates = pen.score_opportunities(usable.filter(rules.accelerating()))
+    with_drivers = drv.attach_drivers(candidates, ingested_drivers(spark, source_dir))
+    paired = with_drivers.join(ok, "dataset_id", "inner")
+    t = rules.tangible(F.col("_t"))
+    g = rules.growing(F.col("_g"))
+    top = (
+        paired.withColumn("tangible", t)
+        .withColumn("growing", g)
+        .withColumn("top_opportunity", t & g & F.col("accelerating"))
+        .filter(F.col("top_opportunity"))
+        .select("request_id", *s.WITH_DRIVERS_COLS)
     )
-    shares = drv.add_contributions(with_drivers)
-    ranked = with_positions(shares, ["request_id"], drv.priority_order())
+    ranked = with_positions(drv.add_contributions(top), ["request_id"], drv.priority_order())
     return ranked.select("request_id", *s.PRIORITY_REPORT_COLS)
 
 
