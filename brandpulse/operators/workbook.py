@@ -229,12 +229,15 @@ def stray_measure_text(rcells: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def header_violations(
-    catalog: DataFrame, rcells: DataFrame, headers: DataFrame
+    catalog: DataFrame, rcells: DataFrame, headers: DataFrame, selection: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """(violations, stray cells) of the header-layout check, for datasets with usable sheets."""
-    selected = catalog.select("dataset_id").distinct().join(
-        check_sheet_selection(catalog), "dataset_id", "left_anti"
-    )
+    """(violations, stray cells) of the header-layout check, for datasets with usable sheets.
+
+    ``selection`` may pass already computed sheet-selection violations.
+    """
+    if selection is None:
+        selection = check_sheet_selection(catalog)
+    selected = catalog.select("dataset_id").distinct().join(selection, "dataset_id", "left_anti")
     shape = selected.join(_header_too_short(rcells), "dataset_id", "left").withColumn(
         "too_short", F.coalesce(F.col("too_short"), F.lit(True))
     )

@@ -66,7 +66,9 @@ class Workbooks:
 
     @cached_property
     def header_checks(self) -> tuple[DataFrame, DataFrame]:
-        header, stray = wb.header_violations(self.catalog, self.rcells, self.headers)
+        header, stray = wb.header_violations(
+            self.catalog, self.rcells, self.headers, self.selection_violations
+        )
         return materialize(header, "header_checks"), stray
 
     @cached_property
