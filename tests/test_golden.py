@@ -166,3 +166,16 @@ def test_driver_period_is_cut_at_the_first_hyphen_and_stripped(spark):
     assert named[8].period == "Latest 52 Wks" and named[8].target == "value_change_52"
     assert named[9].target == "due_buyers_26"
     assert named[10].target is None
+
+
+def test_default_owner_tries_the_escaped_spelling_before_the_first_owner(spark):
+    from brandpulse.operators import owners as own
+
+    rows = spark.createDataFrame(
+        [("d1", "A &amp; B"), ("d1", "A"), ("d2", "Zed"), ("d2", "Alpha"), ("d3", "A & B")],
+        "dataset_id string, brand_owner string",
+    )
+    got = {r.dataset_id: (r.owner, r.source) for r in own.default_owner(rows, "A & B").collect()}
+    assert got == {"d1": ("A &amp; B", "escaped"), "d2": ("Alpha", "first"), "d3": ("A & B", "preferred")}
+    current = {r.dataset_id: (r.owner, r.source) for r in own.default_owner(rows, "A & B", current="Zed").collect()}
+    assert current["d2"] == ("Zed", "current") and current["d1"] == ("A &amp; B", "escaped")
