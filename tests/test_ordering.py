@@ -72,3 +72,10 @@ def test_later_min_matches_brute_force_with_ties_and_a_hot_group(spark):
     for g, t, _, i in rows:
         later = [v for g2, t2, v, _ in rows if g2 == g and t2 > t and v is not None]
         assert got[i] == (min(later) if later else None), i
+
+
+def test_operators_accept_empty_input(spark):
+    empty = spark.createDataFrame([], "g string, t long, v double, i long")
+    assert with_positions(empty, ["g"], [F.asc("i")]).count() == 0
+    assert top_n_within(empty, ["g"], [F.asc("i")], 3).count() == 0
+    assert with_later_min(empty, ["g"], "t", "v", "m").count() == 0
