@@ -45,12 +45,10 @@ def with_positions(
     groups = list(group_cols)
     order = _cols(order_cols)
     n = num_partitions or _num_partitions(df)
-    ranged = (
-        df.repartitionByRange(n, *_cols(groups), *order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_gkey", F.to_json(F.struct(*_cols(groups))))
+    ranged = df.repartitionByRange(n, *_cols(groups), *order).withColumn(
+        "_part", F.spark_partition_id()
     )
-    in_part = Window.partitionBy("_part", "_gkey")
+    in_part = Window.partitionBy("_part", *groups)
     # Materialised once in the shared folder, so the row numbers and the
     # offsets below read the same partitioning even if a stage is recomputed
     # after an executor is lost.
@@ -60,8 +58,8 @@ def with_positions(
         ),
         "positions",
     )
-    per_part = numbered.groupBy("_part", "_gkey").agg(F.max("_n").alias("_n"))
-    by_group = Window.partitionBy("_gkey")
+    per_part = numbered.groupBy("_part", *groups).agg(F.max("_n").alias("_n"))
+    by_group = Window.partitionBy(*groups)
     spanning = (
         per_part.withColumn("_parts", F.count(F.lit(1)).over(by_group))
         .withColumn(
@@ -74,12 +72,29 @@ def with_positions(
             ),
         )
         .filter(F.col("_parts") > 1)
-        .select("_part", "_gkey", "_offset")
     )
-    joined = numbered.join(F.broadcast(spanning), on=["_part", "_gkey"], how="left")
+    joined = _join_spanning(numbered, spanning, groups, "_offset")
     return joined.withColumn(
         name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long")
-    ).drop("_part", "_gkey", "_local", "_n", "_offset")
+    ).drop("_part", "_local", "_n", "_offset")
+
+
+def _join_spanning(rows: DataFrame, spanning: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Attach ``value`` of the (partition, group) pairs in the small spanning table.
+
+    The table holds at most two groups per partition, so it is broadcast;
+    group values compare null-safely, as window partitions do.
+    """
+    right = spanning.select(
+        F.col("_part").alias("_s_part"),
+        *[F.col(g).alias(f"_s_g{i}") for i, g in enumerate(groups)],
+        F.col(value),
+    )
+    cond = F.col("_part") == F.col("_s_part")
+    for i, g in enumerate(groups):
+        cond = cond & rows[g].eqNullSafe(F.col(f"_s_g{i}"))
+    joined = rows.join(F.broadcast(right), cond, "left")
+    return joined.drop("_s_part", *[f"_s_g{i}" for i in range(len(groups))])
 
 
 def top_n_within(
@@ -130,12 +145,10 @@ def with_later_min(
     """
     groups = list(group_cols)
     n = num_partitions or _num_partitions(df)
-    ranged = (
-        df.repartitionByRange(n, *_cols(groups), F.col(order_col))
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_gkey", F.to_json(F.struct(*_cols(groups))))
+    ranged = df.repartitionByRange(n, *_cols(groups), F.col(order_col)).withColumn(
+        "_part", F.spark_partition_id()
     )
-    in_part = Window.partitionBy("_part", "_gkey")
+    in_part = Window.partitionBy("_part", *groups)
     later = in_part.orderBy(F.col(order_col)).rangeBetween(1, Window.unboundedFollowing)
     local = materialize(
         ranged.withColumn("_local_min", F.min(value_col).over(later)).withColumn(
@@ -143,8 +156,8 @@ def with_later_min(
         ),
         "later_min",
     )
-    per_part = local.groupBy("_part", "_gkey").agg(F.min("_part_min").alias("_part_min"))
-    by_group = Window.partitionBy("_gkey")
+    per_part = local.groupBy("_part", *groups).agg(F.min("_part_min").alias("_part_min"))
+    by_group = Window.partitionBy(*groups)
     spanning = (
         per_part.withColumn("_parts", F.count(F.lit(1)).over(by_group))
         .withColumn(
@@ -152,12 +165,11 @@ def with_later_min(
             F.min("_part_min").over(by_group.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)),
         )
         .filter(F.col("_parts") > 1)
-        .select("_part", "_gkey", "_later")
     )
-    joined = local.join(F.broadcast(spanning), on=["_part", "_gkey"], how="left")
+    joined = _join_spanning(local, spanning, groups, "_later")
     return joined.withColumn(
         name,
         F.when(F.col("_later").isNull(), F.col("_local_min"))
         .when(F.col("_local_min").isNull(), F.col("_later"))
         .otherwise(F.least("_local_min", "_later")),
-    ).drop("_part", "_gkey", "_local_min", "_part_min", "_later")
+    ).drop("_part", "_local_min", "_part_min", "_later")

@@ -14,7 +14,7 @@ def _rows(seed=7, n=3000):
     rows = []
     for i in range(n):
         # One group holds a third of the rows; some sort values are missing or repeated.
-        g = "hot" if i % 3 == 0 else f"g{rnd.randrange(40)}"
+        g = "hot" if i % 3 == 0 else (None if i % 17 == 1 else f"g{rnd.randrange(40)}")
         v = None if rnd.random() < 0.05 else float(rnd.randrange(50))
         rows.append((g, v, i))
     rows += [("hot", 1.0, 5), ("hot", 1.0, 5)]  # exact copies
@@ -54,8 +54,8 @@ def test_top_n_keeps_first_rows_of_each_group(spark):
     seen = {}
     for r in got:
         seen.setdefault((r.g, r.v, r.i), []).append(r.position)
-    assert sorted((k, sorted(v)) for k, v in seen.items()) == sorted(
-        (k, sorted(p for p in v if p < 3)) for k, v in expected.items()
+    assert sorted(((k, sorted(v)) for k, v in seen.items()), key=repr) == sorted(
+        ((k, sorted(p for p in v if p < 3)) for k, v in expected.items()), key=repr
     )
 
 
@@ -65,7 +65,7 @@ def test_later_min_matches_brute_force_with_ties_and_a_hot_group(spark):
     rnd = _r.Random(11)
     rows = []
     for i in range(2000):
-        g = "hot" if i % 3 == 0 else f"g{rnd.randrange(30)}"
+        g = "hot" if i % 3 == 0 else (None if i % 13 == 1 else f"g{rnd.randrange(30)}")
         rows.append((g, rnd.randrange(60), None if rnd.random() < 0.05 else float(rnd.randrange(1000)), i))
     df = spark.createDataFrame(rows, "g string, t long, v double, i long").repartition(4)
     got = {r.i: r.m for r in with_later_min(df, ["g"], "t", "v", "m", num_partitions=9).collect()}
