@@ -4,7 +4,8 @@
         --checkpoint-dir hdfs:///shared/checkpoints
 
 Options given as ``--option name=value`` are passed to the job (numbers are
-converted); ``owner=...`` picks the owner of risk jobs.
+converted, comma-separated values become lists); ``owner=...`` picks the
+owner of risk jobs.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ def available_jobs() -> dict:
 
 
 def _value(text: str):
+    if "," in text:
+        return [_value(part) for part in text.split(",")]
     for kind in (int, float):
         try:
             return kind(text)

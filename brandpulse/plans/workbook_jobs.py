@@ -204,7 +204,7 @@ def load_value_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
 def header_layout_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each workbook's penetration layout."""
     w = Workbooks.read(spark, source_dir)
-    return wb.header_layout_profile(w.catalog, w.rcells, w.headers)
+    return wb.header_layout_profile(w.catalog, w.rcells, w.headers, w.selection_violations)
 
 
 def duplicate_source_rows(spark: SparkSession, source_dir: str) -> DataFrame:
