@@ -136,13 +136,13 @@ def _chances(counts: np.ndarray) -> np.ndarray:
 
 
 def train(labelled: DataFrame, pieces: np.ndarray, texts_per_language: int = TRAINING_TEXTS) -> tuple[list[str], np.ndarray]:
-    """Learn piece probabilities of every ``lang`` from texts; returns the languages and the probabilities.
+    """Learn piece probabilities of every ``lang`` from ``doc_id``, ``text`` and ``lang``; returns the languages and the probabilities.
 
     Reads at most about ``texts_per_language`` texts of each language, chosen
-    by a hash of the text; rows with a null text or language are left out.
+    by a hash of the id; rows with a null text or language are left out.
     """
     spark = labelled.sparkSession
-    usable = labelled.dropna(subset=["text", "lang"]).select("text", "lang")
+    usable = labelled.dropna(subset=["text", "lang"]).select("doc_id", "text", "lang")
     sizes = sorted((r["lang"], r["count"]) for r in usable.groupBy("lang").count().collect())
     names = [name for name, _ in sizes]
     if not names:
@@ -153,7 +153,7 @@ def train(labelled: DataFrame, pieces: np.ndarray, texts_per_language: int = TRA
     )
     sample = materialize(
         usable.join(F.broadcast(kept), "lang")
-        .filter(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+        .filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
         .select("text", "label"),
         "language-sample",
     )
