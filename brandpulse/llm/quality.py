@@ -142,15 +142,14 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts):
-        array = pa.array(texts, pa.string(), from_pandas=True)
-        scores = []
-        for start, end in slices(array):
-            found, starts = features(array.slice(start, end - start))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        scores = [np.zeros(0)]
+        for start, end in slices(texts):
+            found, starts = features(texts.slice(start, end - start))
             mean = text_sums(shared.value.weights[found].astype(float), starts) / np.maximum(np.diff(starts), 1)
             scores.append(1 / (1 + np.exp(-mean - shared.value.intercept)))
-        return type(texts)(np.concatenate(scores) if scores else [], dtype=float)
+        return pa.array(np.concatenate(scores))
 
     return docs.withColumn("quality_score", score(F.col(text)))
 

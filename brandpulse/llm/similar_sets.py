@@ -6,6 +6,9 @@ first n - ceil(t n) + 1 tokens share one. This holds for every order at once, so
 a pair is a candidate only if it passes the filter under each of several orders,
 and only candidates are verified. Common tokens come last in every order.
 
+Before the other orders are tried, a bitmap of each set bounds how much two sets
+can overlap, which drops most pairs that share a token by chance.
+
 Large groups of near copies don't cost all their pairs. First, single links to
 one document of each token merge most of a group; after that, only pairs that
 would join two components are candidates.
@@ -21,21 +24,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.components import connected_components
-from brandpulse.llm.words import mix, shingle_sets, slices, text_sums
+from brandpulse.llm.words import TOKEN_BITS, mix, shingle_sets, slices, text_sums
 from brandpulse.session import table_path
 from brandpulse.sources.sinks import materialize
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
 PERCENT = 75
-ORDERS = (1, 2, 3)
-#: A token is common if more than this share of the documents has it.
-COMMON_SHARE = 0.001
+#: Factors that define the token orders.
+ORDERS = (1, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
+#: The tokens that most documents have come last in each order; so many at most.
+COMMON_TOKENS = 500_000
 #: Tokens that are counted at once in a task, and the least count there that is passed on.
 COUNTED_TOKENS = 4_000_000
-LEAST_COUNT = 4
+LEAST_COUNT = 3
+#: 64-bit numbers of a set's bitmap.
+SKETCH = 8
 #: Rounds of single links before all remaining candidates are verified.
-LINK_ROUNDS = 4
+LINK_ROUNDS = 1
+
+
+def set_sketches(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A bitmap of each set: every token flips one bit.
+
+    Two sets differ in at least as many tokens as their bitmaps do in bits.
+    """
+    bits = SKETCH * 64
+    sets = len(starts) - 1
+    owner = np.repeat(np.arange(sets), np.diff(starts))
+    at = owner * bits + (mix(tokens) % np.uint64(bits)).astype(np.int64)
+    odd = (np.bincount(at, minlength=sets * bits) & 1).astype(np.uint8)
+    return np.packbits(odd).view(np.int64)
 
 
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,15 +63,17 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for start, end in slices(batch["text"]):
             part = batch.slice(start, end - start)
             tokens, starts = shingle_sets(part["text"], SHINGLE_WORDS)
+            sketches = pa.array(set_sketches(tokens, starts))
             digests = [text_sums(mix(tokens + np.uint64(salt)), starts).view(np.int64) for salt in (1, 2)]
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"],
                     pa.array(np.diff(starts)),
                     *map(pa.array, digests),
+                    pa.ListArray.from_arrays(pa.array(range(0, len(sketches) + 1, SKETCH), pa.int32()), sketches),
                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens.view(np.int64))),
                 ],
-                ["doc_id", "n", "digest_1", "digest_2", "tokens"],
+                ["doc_id", "n", "digest_1", "digest_2", "sketch", "tokens"],
             )
 
 
@@ -87,18 +108,31 @@ def prefix_tokens(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of each set's prefix in the given order, and the index of their set.
 
-    ``common`` holds the common tokens, sorted. They follow all others.
+    An order sorts tokens by their product with an odd number, which can be
+    undone. ``common`` holds the common tokens, sorted; they follow all others.
     """
     sizes = np.diff(starts)
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    place = mix(tokens.view(np.uint64) + np.uint64(order << 32)) >> np.uint64(1)
+    owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+    factor, mask = ORDERS[order], np.uint64((1 << TOKEN_BITS) - 1)
+    tokens = tokens.view(np.uint64)
+    placed = (owner << np.uint64(TOKEN_BITS + 1)) | (tokens * np.uint64(factor) & mask)
     if len(common):
         at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-        place |= (common[at] == tokens).astype(np.uint64) << np.uint64(63)
-    sorted_by = np.lexsort((place, owner))
+        placed |= (common[at] == tokens).astype(np.uint64) << np.uint64(TOKEN_BITS)
+    placed.sort()
     length = np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
-    chosen = sorted_by[(np.arange(len(tokens)) - np.repeat(starts[:-1], sizes)) < length[owner]]
-    return tokens[chosen], owner[chosen]
+    chosen = np.arange(len(tokens)) - np.repeat(starts[:-1], sizes) < np.repeat(length, sizes)
+    back = np.uint64(pow(factor, -1, 1 << TOKEN_BITS))
+    return ((placed[chosen] & mask) * back & mask).view(np.int64), owner[chosen].view(np.int64)
+
+
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """Whether sizes and bitmaps of two sets allow the similarity."""
+    differing = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH))
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (
+        (100 + percent) * differing <= (100 - percent) * (n_a + n_b)
+    )
 
 
 def _similar(a: str, b: str, percent: int) -> Column:
@@ -106,18 +140,56 @@ def _similar(a: str, b: str, percent: int) -> Column:
     return 100 * shared >= percent * (F.size(f"{a}.tokens") + F.size(f"{b}.tokens") - shared)
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
-    """Of the pairs ``a``, ``b``, keep those that pass the filters of the other orders and are similar."""
-    near = pairs
+def _attach(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Join the rows of ``doc`` to both sides of the pairs, as ``of_a`` and ``of_b``."""
     for name in ("a", "b"):
-        side = prefixes.select(F.col("doc").alias(name), F.struct("prefix_2", "prefix_3").alias(f"of_{name}"))
-        near = near.join(side, name)
+        values = F.struct(*[c for c in rows.columns if c != "doc"]).alias(f"of_{name}")
+        pairs = pairs.join(rows.select(F.col("doc").alias(name), values), name)
+    return pairs
+
+
+def _verify(pairs: DataFrame, sets: DataFrame, common, percent: int) -> DataFrame:
+    """Of the pairs ``a``, ``b``, keep those that pass the filters of the other orders and are similar."""
+    id_type = sets.schema["doc"].dataType.simpleString()
+
+    def other_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 4096):
+                part = batch.slice(start, 4096)
+                columns = [part["doc"]]
+                for order in range(1, len(ORDERS)):
+                    tokens, owner = prefix_tokens(*_flat(part["tokens"]), order, common.value, percent)
+                    starts = np.searchsorted(owner, np.arange(part.num_rows + 1))
+                    columns.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens)))
+                yield pa.RecordBatch.from_arrays(columns, ["doc", "prefix_2", "prefix_3"])
+
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    own = materialize(sets.select("doc", "tokens").join(paired, "doc", "left_semi"), "paired-sets")
+    prefixes = own.mapInArrow(other_orders, f"doc {id_type}, prefix_2 array<long>, prefix_3 array<long>")
+    near = _attach(pairs, prefixes)
     for column in ("prefix_2", "prefix_3"):
         near = near.filter(F.arrays_overlap(f"of_a.{column}", f"of_b.{column}"))
-    near = near.select("a", "b")
-    for name in ("a", "b"):
-        near = near.join(sets.select(F.col("doc").alias(name), F.struct("tokens").alias(f"of_{name}")), name)
-    return materialize(near.filter(_similar("of_a", "of_b", percent)).select("a", "b"), "similar-pairs")
+    similar = _attach(near.select("a", "b"), own).filter(_similar("of_a", "of_b", percent))
+    return materialize(similar.select("a", "b"), "similar-pairs")
+
+
+def _common_tokens(staged: DataFrame) -> np.ndarray:
+    """Up to ``COMMON_TOKENS`` tokens that the most documents have, sorted."""
+    counts = materialize(
+        staged.select("tokens")
+        .mapInArrow(_local_counts, "token long, times long")
+        .groupBy("token")
+        .agg(F.sum("times").alias("times")),
+        "token-counts",
+    )
+    least, kept = 1 << 62, 0
+    for r in counts.groupBy(F.floor(F.log2("times") * 4).alias("class")).count().orderBy(F.desc("class")).collect():
+        kept += r["count"]
+        if kept > COMMON_TOKENS:
+            break
+        least = r["class"]
+    found = counts.filter(F.floor(F.log2("times") * 4) >= least).select("token").toArrow()
+    return np.sort(found["token"].to_numpy()).view(np.uint64)
 
 
 def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -135,7 +207,7 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     staged = materialize(
         docs.select("doc_id", "text").mapInArrow(
             _shingle_rows,
-            f"doc_id {id_type}, n long, digest_1 long, digest_2 long, tokens array<long>",
+            f"doc_id {id_type}, n long, digest_1 long, digest_2 long, sketch array<long>, tokens array<long>",
         ),
         "shingles",
     )
@@ -145,83 +217,54 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "shingle-classes",
     )
     sets = staged.join(classes.select("doc"), F.col("doc_id") == F.col("doc"), "left_semi").select(
-        F.col("doc_id").alias("doc"), "n", "tokens"
+        F.col("doc_id").alias("doc"), "n", "sketch", "tokens"
     )
-    documents = staged.count()
-    frequent = (
-        staged.select("tokens")
-        .mapInArrow(_local_counts, "token long, times long")
-        .groupBy("token")
-        .agg(F.sum("times").alias("times"))
-        .filter(F.col("times") > max(LEAST_COUNT, documents * COMMON_SHARE))
-    )
-    common = spark.sparkContext.broadcast(np.sort(np.array([r["token"] for r in frequent.select("token").collect()], np.int64)))
+    common = spark.sparkContext.broadcast(_common_tokens(staged))
 
     def first_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            tokens, owner = prefix_tokens(*_flat(batch["tokens"]), ORDERS[0], common.value, percent)
-            owner = pa.array(owner)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(tokens), batch["doc"].take(owner), batch["n"].take(owner)], ["token", "doc", "n"]
-            )
+            for start in range(0, batch.num_rows, 4096):
+                part = batch.slice(start, 4096)
+                tokens, owner = prefix_tokens(*_flat(part["tokens"]), 0, common.value, percent)
+                yield pa.RecordBatch.from_arrays([pa.array(tokens), part["doc"].take(pa.array(owner))], ["token", "doc"])
 
-    def other_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = [batch["doc"]]
-            for order in ORDERS[1:]:
-                tokens, owner = prefix_tokens(*_flat(batch["tokens"]), order, common.value, percent)
-                starts = np.searchsorted(owner, np.arange(batch.num_rows + 1))
-                columns.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens)))
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "prefix_2", "prefix_3"])
-
-    shared = materialize(
-        sets.mapInArrow(first_order, f"token long, doc {id_type}, n long")
+    shared = (
+        sets.select("doc", "tokens")
+        .mapInArrow(first_order, f"token long, doc {id_type}")
         .withColumn("holders", F.expr("count(1) over (partition by token)"))
         .filter("holders > 1")
-        .drop("holders"),
-        "shared-tokens",
-    )
-    involved = materialize(sets.join(shared.select("doc").distinct(), "doc", "left_semi"), "shared-sets")
-    prefixes = materialize(
-        involved.mapInArrow(other_orders, f"doc {id_type}, prefix_2 array<long>, prefix_3 array<long>"), "prefixes"
+        .drop("holders")
     )
+    shared = materialize(shared.join(sets.select("doc", "n", "sketch"), "doc"), "shared-tokens")
     roots = spark.createDataFrame([], f"node {id_type}, root {id_type}")
     turn = 0
     while turn <= LINK_ROUNDS:
-        # Tokens whose holders are still in several components.
         placed = shared.join(roots, shared["doc"] == roots["node"], "left").select(
-            "token", "doc", "n", F.coalesce("root", "doc").alias("root")
+            "token", F.coalesce("root", "doc").alias("root"), F.struct("doc", "n", "sketch").alias("of")
         )
-        heads = placed.groupBy("token", "root").agg(F.min(F.struct(F.xxhash64("doc", F.lit(turn)), "doc")).alias("head"))
-        apart = heads.groupBy("token").agg(F.count(F.lit(1)).alias("parts"), F.min("head").alias("hub")).filter("parts > 1")
         if turn < LINK_ROUNDS:
-            # One document of each other component is compared with one hub; each has two hubs at most.
-            linked = heads.join(apart, "token").select(F.col("hub.doc").alias("a"), F.col("head.doc").alias("b"))
-            pairs = (
-                linked.filter("a <> b")
-                .groupBy("b")
-                .agg(
-                    F.min_by("a", F.xxhash64("a", F.lit(turn))).alias("first"),
-                    F.max_by("a", F.xxhash64("a", F.lit(turn))).alias("last"),
-                )
-                .select("b", F.explode(F.array_distinct(F.array("first", "last"))).alias("a"))
-            )
+            # One document of each component that holds a token is compared with one hub.
+            by_hash = F.struct(F.xxhash64("of.doc", F.lit(turn)).alias("hash"), "of")
+            heads = placed.groupBy("token", "root").agg(F.min(by_hash).alias("head"))
+            hubs = heads.groupBy("token").agg(F.min("head").alias("hub"))
+            pairs = heads.join(hubs, "token").select(F.col("hub.of").alias("of_a"), F.col("head.of").alias("of_b"))
+            pairs = pairs.filter("of_a.doc <> of_b.doc")
         else:
-            open_tokens = placed.join(apart.select("token"), "token", "left_semi")
-            other = open_tokens.toDF("token", "b", "n_b", "root_b")
             pairs = (
-                open_tokens.toDF("token", "a", "n_a", "root_a")
-                .join(other, "token")
+                placed.toDF("token", "root_a", "of_a")
+                .join(placed.toDF("token", "root_b", "of_b"), "token")
                 .filter("root_a < root_b")
-                .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-                .select("a", "b")
-                .distinct()
             )
-        pairs = materialize(pairs, "candidate-pairs")
-        if pairs.isEmpty():
-            break
-        found = _verify(pairs, involved, prefixes, percent)
-        if found.isEmpty():
+        pairs = pairs.filter(_may_be_similar("of_a", "of_b", percent)).select(
+            F.col("of_a.doc").alias("a"), F.col("of_b.doc").alias("b")
+        )
+        if turn < LINK_ROUNDS:
+            # Two hubs for each document are enough here.
+            hubs_of = F.array(F.min("a"), F.max("a"))
+            pairs = pairs.groupBy("b").agg(hubs_of.alias("a")).select(F.explode(F.array_distinct("a")).alias("a"), "b")
+        pairs = materialize(pairs.distinct(), "candidate-pairs")
+        found = None if pairs.isEmpty() else _verify(pairs, sets, common, percent)
+        if found is None or found.isEmpty():
             # Single links merge nothing more, so what is left is checked in full.
             turn = max(turn + 1, LINK_ROUNDS)
             continue

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 21
+TOKEN_BITS = 47
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SPACES = np.zeros(256, bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -40,13 +41,13 @@ def _base_powers(n: int) -> list[np.ndarray]:
     return _powers
 
 
-def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of rows whose texts have about ``max_bytes`` together, one row at least."""
+def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = 4096) -> Iterator[tuple[int, int]]:
+    """Ranges of up to ``max_rows`` rows whose texts have about ``max_bytes`` together, one row at least."""
     offsets = text_bytes(texts)[1]
     start = 0
     while start < len(texts):
         end = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
-        end = min(max(end, start + 1), len(texts))
+        end = min(max(end, start + 1), start + max_rows, len(texts))
         yield start, end
         start = end
 
@@ -118,7 +119,8 @@ def runs(words: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.
 def shingle_sets(texts: pa.Array, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of each text's runs of ``n`` words, and where each text's start.
 
-    A text with fewer words has one shingle of all its words, one without words has none.
+    Hashes have ``TOKEN_BITS`` bits, and there may be up to 2**16 texts. A text with fewer
+    words has one shingle of all its words, one without words has none.
     """
     words, starts = hash_words(texts)
     counts = np.diff(starts)
@@ -133,13 +135,13 @@ def shingle_sets(texts: pa.Array, n: int = 5) -> tuple[np.ndarray, np.ndarray]:
                 total = total * BASE + words[starts[docs] + i]
             found.append(mix(total))
             owners.append(docs)
-    hashes, owner = np.concatenate(found), np.concatenate(owners)
-    order = np.lexsort((hashes, owner))
-    hashes, owner = hashes[order], owner[order]
-    new = np.ones(len(hashes), bool)
-    new[1:] = (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1])
-    hashes, owner = hashes[new], owner[new]
-    return hashes, np.searchsorted(owner, np.arange(len(texts) + 1))
+    owner = np.concatenate(owners).astype(np.uint64)
+    placed = np.sort(owner << np.uint64(TOKEN_BITS) | np.concatenate(found) >> np.uint64(64 - TOKEN_BITS))
+    new = np.ones(len(placed), bool)
+    new[1:] = placed[1:] != placed[:-1]
+    placed = placed[new]
+    bounds = np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(TOKEN_BITS)
+    return placed & np.uint64((1 << TOKEN_BITS) - 1), np.searchsorted(placed, bounds)
 
 
 def text_sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
