@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandpulse.llm.small_tables import small_table
 from brandpulse.llm.words import hash_spans, slices, text_bytes, text_sums, word_bounds
 from brandpulse.session import table_path
 from brandpulse.sources.sinks import materialize
@@ -147,7 +148,8 @@ def train(labelled: DataFrame, pieces: np.ndarray, texts_per_language: int = TRA
     names = [name for name, _ in sizes]
     if not names:
         return [], np.zeros((len(pieces) + 1, 0))
-    kept = spark.createDataFrame(
+    kept = small_table(
+            spark,
         [(name, i, min(1.0, texts_per_language / n)) for i, (name, n) in enumerate(sizes)],
         "lang string, label int, share double",
     )

@@ -14,8 +14,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from brandpulse.llm.small_tables import small_table
 from brandpulse.session import table_path
 from brandpulse.sources.sinks import materialize
 
@@ -136,7 +136,7 @@ def choose_copies(rows: DataFrame, amounts: Sequence[tuple[list, int, int]]) ->
             "large": max(1, int(words * LARGE_SHARE)),
         }
     kind = "pattern int, sources array<string>, large long"
-    table = spark.createDataFrame([(i, p["sources"], p["large"]) for i, p in plan.items()], kind)
+    table = small_table(spark, [(i, p["sources"], p["large"]) for i, p in plan.items()], kind)
     tagged = rows.join(F.broadcast(table), rows["sources"].eqNullSafe(table["sources"])).select(
         "pattern", "size", "key", (F.col("size") > F.col("large")).alias("is_large")
     )
@@ -165,7 +165,7 @@ def choose_copies(rows: DataFrame, amounts: Sequence[tuple[list, int, int]]) ->
             p["last"] = (r["bucket"] << 52) | ((1 << 52) - 1)
     # In the bucket where the sum is reached, the documents themselves are added up.
     if edge:
-        edges = spark.createDataFrame(edge, "pattern int, bucket int, rest double")
+        edges = small_table(spark, edge, "pattern int, bucket int, rest double")
         summed = small.join(F.broadcast(edges), ["pattern", "bucket"]).selectExpr(
             "pattern", "key", "rest", "sum(size) over (partition by pattern order by key) - size / 2 as middle"
         )
@@ -211,9 +211,10 @@ def mix_documents(
         for s in names:
             sizes[s] = sizes.get(s, 0) + words
     taken = route_words([(frozenset(n), w) for n, w in patterns], targets(sizes), max_repeats)
-    rule = docs.sparkSession.createDataFrame(
+    rule = small_table(
+        docs.sparkSession,
         choose_copies(rows, [(n, w, t) for (n, w), t in zip(patterns, taken)]),
-        T.StructType.fromDDL("r_sources array<string>, r_copies long, r_large long, r_keys array<long>, r_last long"),
+        "r_sources array<string>, r_copies long, r_large long, r_keys array<long>, r_last long",
     )
     more = F.when(F.col("mix_size") > F.col("r_large"), F.array_contains("r_keys", F.col("mix_key"))).otherwise(
         F.col("mix_key") <= F.col("r_last")
@@ -244,7 +245,7 @@ def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
         return found
 
     mixed = mix_documents(docs, F.array("source"), targets)
-    table = spark.createDataFrame(wanted, "name string, source_size long, target double")
+    table = small_table(spark, wanted, "name string, source_size long, target double")
     return mixed.join(F.broadcast(table), mixed["source"].eqNullSafe(table["name"])).select(
         "doc_id",
         F.col("mix_size").alias("size"),

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brandpulse.llm.small_tables import small_table
 from brandpulse.operators.ordering import with_positions
 from brandpulse.session import table_path
 from brandpulse.sources.sinks import materialize
@@ -77,8 +78,8 @@ def kd_shards(rows: DataFrame, dimensions: Sequence[str], shards: int) -> DataFr
                 nodes.append((first, widest, low[widest], width[widest] or 1.0, weight))
         if not nodes:
             break
-        level = spark.createDataFrame(
-            [n[:4] for n in nodes], "shard int, dimension int, low double, width double"
+        level = small_table(
+            spark, [n[:4] for n in nodes], "shard int, dimension int, low double, width double"
         )
         share = (F.get(F.array(*dimensions), F.col("dimension")) - F.col("low")) / F.col("width")
         split = placed.join(F.broadcast(level), "shard", "left").withColumn(
@@ -87,7 +88,7 @@ def kd_shards(rows: DataFrame, dimensions: Sequence[str], shards: int) -> DataFr
         by_value = _histograms(split.filter("cell is not null"), "cell")
         targets = {n[0]: n[4] * (open_nodes[n[0]] // 2) / open_nodes[n[0]] for n in nodes}
         cuts = {first: _cut(by_value[first], target) for first, target in targets.items()}
-        at_cut = spark.createDataFrame([(f, c) for f, (c, _) in cuts.items()], "shard int, cell int")
+        at_cut = small_table(spark, [(f, c) for f, (c, _) in cuts.items()], "shard int, cell int")
         by_tie = _histograms(split.join(F.broadcast(at_cut), ["shard", "cell"]), "tie")
         moves, below = [], {}
         for first, (cell, before) in cuts.items():
@@ -98,7 +99,7 @@ def kd_shards(rows: DataFrame, dimensions: Sequence[str], shards: int) -> DataFr
             half = open_nodes[first] // 2
             moves.append((first, cell, int(tie), half))
             below |= {first: half, first + half: open_nodes[first] - half}
-        level = spark.createDataFrame(moves, "shard int, cut int, cut_tie int, half int")
+        level = small_table(spark, moves, "shard int, cut int, cut_tie int, half int")
         right = (F.col("cell") > F.col("cut")) | (
             (F.col("cell") == F.col("cut")) & (F.col("tie") >= F.col("cut_tie"))
         )

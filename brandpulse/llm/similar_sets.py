@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brandpulse.llm.components import connected_components
+from brandpulse.llm.small_tables import small_table
 from brandpulse.llm.words import TOKEN_BITS, mix, shingle_sets, slices, text_sums
 from brandpulse.session import table_path
 from brandpulse.sources.sinks import materialize
@@ -236,7 +237,7 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .drop("holders")
     )
     shared = materialize(shared.join(sets.select("doc", "n", "sketch"), "doc"), "shared-tokens")
-    roots = spark.createDataFrame([], f"node {id_type}, root {id_type}")
+    roots = small_table(spark, [], f"node {id_type}, root {id_type}")
     turn = 0
     while turn <= LINK_ROUNDS:
         placed = shared.join(roots, shared["doc"] == roots["node"], "left").select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from brandpulse.llm.small_tables import small_table
 from brandpulse.session import table_path
 
 RULES = [
@@ -149,5 +150,5 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The verdict on every page's URL under ``RULES``."""
     pages = spark.read.parquet(table_path(source_dir, "pages")).select("page_id", "url")
-    rules = spark.createDataFrame(RULES, "host string, path string, verdict string")
+    rules = small_table(spark, RULES, "host string, path string, verdict string")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
