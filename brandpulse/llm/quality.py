@@ -69,23 +69,22 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, np.concatenate([np.zeros(1, np.int64), ends[:, 2]])
 
 
-def train(labelled: DataFrame, texts_per_class: int = TRAINING_TEXTS, seed: int = 0) -> QualityModel:
-    """Learn from ``text`` and ``label`` (1 is good, 0 is bad) of ``labelled``, which also has ``doc_id``.
+def train(docs: DataFrame, labels: DataFrame, texts_per_class: int = TRAINING_TEXTS, seed: int = 0) -> QualityModel:
+    """Learn from the texts of ``docs`` that ``labels`` (``doc_id``, ``quality``: 1 is good, 0 is bad) marks.
 
     Reads at most about ``texts_per_class`` texts of either class, chosen by a
     hash of the id; the driver holds their bucket counts. Rows with a null
     are left out. With labels of one class only, or none, every text scores that class's share.
     """
-    usable = labelled.dropna(subset=["text", "label"]).select(
-        "doc_id", "text", F.col("label").cast("int").alias("label")
-    )
-    sizes = {r["label"]: r["count"] for r in usable.groupBy("label").count().collect()}
+    marked = labels.dropna(subset=["doc_id", "quality"]).select("doc_id", F.col("quality").cast("int").alias("label"))
+    sizes = {r["label"]: r["count"] for r in marked.groupBy("label").count().collect()}
     good, bad = sizes.get(1, 0), sizes.get(0, 0)
     if not good or not bad:
-        odds = (good + 1) / (bad + 1)
-        return QualityModel(np.zeros(BUCKETS), float(np.log(odds)))
+        return QualityModel(np.zeros(BUCKETS), float(np.log((good + 1) / (bad + 1))))
     share = F.when(F.col("label") == 1, texts_per_class / good).otherwise(texts_per_class / bad)
-    sample = usable.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
+    chosen = marked.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
+    # The chosen labels are few at any size of the table.
+    sample = docs.select("doc_id", "text").dropna().join(F.broadcast(chosen), "doc_id").select("text", "label")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -154,12 +153,6 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text") -> D
     return docs.withColumn("quality_score", score(F.col(text)))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Id, text and quality label of the documents that are not held out."""
-    marked = labels.select("doc_id", F.col("quality").alias("label")).dropna()
-    return docs.filter(~is_held_out()).select("doc_id", "text").join(marked, "doc_id")
-
-
 def is_held_out():
     """Every third document, by a checksum of its id, is kept from training."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
@@ -168,7 +161,8 @@ def is_held_out():
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quality score of every document, learned from two thirds of the labels."""
     docs = spark.read.parquet(table_path(source_dir, "documents")).select("doc_id", "text")
-    model = train(labelled_documents(docs, spark.read.parquet(table_path(source_dir, "labels"))))
+    labels = spark.read.parquet(table_path(source_dir, "labels"))
+    model = train(docs, labels.filter(~is_held_out()))
     return score_quality(docs, model).select(
         "doc_id",
         F.coalesce(is_held_out(), F.lit(False)).alias("held_out"),

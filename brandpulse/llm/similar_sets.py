@@ -20,11 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brandpulse.llm.components import connected_components
-from brandpulse.llm.small_tables import small_table
 from brandpulse.llm.words import TOKEN_BITS, mix, shingle_sets, slices, text_sums
 from brandpulse.session import table_path
 from brandpulse.sources.sinks import materialize
@@ -39,18 +38,22 @@ COMMON_TOKENS = 500_000
 #: Tokens that are counted at once in a task, and the least count there that is passed on.
 COUNTED_TOKENS = 4_000_000
 LEAST_COUNT = 3
-#: 64-bit numbers of a set's bitmap.
+#: 64-bit numbers of a set's bitmap, and of the second one that sets of more tokens have.
 SKETCH = 8
-#: Rounds of single links before all remaining candidates are verified.
-LINK_ROUNDS = 1
+WIDE_SKETCH = 32
+WIDE_FROM = 500
+#: Tokens of each document by which it is first compared with one other.
+HUB_TOKENS = 8
+#: Up to so many documents that are in candidate pairs go to all tasks; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
-def set_sketches(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def set_sketches(tokens: np.ndarray, starts: np.ndarray, size: int = SKETCH) -> np.ndarray:
     """A bitmap of each set: every token flips one bit.
 
     Two sets differ in at least as many tokens as their bitmaps do in bits.
     """
-    bits = SKETCH * 64
+    bits = size * 64
     sets = len(starts) - 1
     owner = np.repeat(np.arange(sets), np.diff(starts))
     at = owner * bits + (mix(tokens) % np.uint64(bits)).astype(np.int64)
@@ -58,32 +61,29 @@ def set_sketches(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.packbits(odd).view(np.int64)
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set size, a digest of the set in two numbers, and the set, for each document."""
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Set size, a digest of the set in two numbers, and the set's bitmap, for each document."""
     for batch in batches:
         for start, end in slices(batch["text"]):
             part = batch.slice(start, end - start)
             tokens, starts = shingle_sets(part["text"], SHINGLE_WORDS)
-            sketches = pa.array(set_sketches(tokens, starts))
             digests = [text_sums(mix(tokens + np.uint64(salt)), starts).view(np.int64) for salt in (1, 2)]
+            sketches = set_sketches(tokens, starts)
+            wide = set_sketches(tokens, starts, WIDE_SKETCH).reshape(-1, WIDE_SKETCH)
+            is_wide = np.diff(starts) >= WIDE_FROM
+            ends = np.concatenate([[0], np.cumsum(is_wide * WIDE_SKETCH)])
             yield pa.RecordBatch.from_arrays(
                 [
                     part["doc_id"],
                     pa.array(np.diff(starts)),
                     *map(pa.array, digests),
-                    pa.ListArray.from_arrays(pa.array(range(0, len(sketches) + 1, SKETCH), pa.int32()), sketches),
-                    pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens.view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(range(0, len(sketches) + 1, SKETCH), pa.int32()), pa.array(sketches)),
+                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wide[is_wide].ravel())),
                 ],
-                ["doc_id", "n", "digest_1", "digest_2", "sketch", "tokens"],
+                ["doc_id", "n", "digest_1", "digest_2", "sketch", "wide"],
             )
 
 
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens of a column of sets, and where each set's start."""
-    offsets = column.offsets.to_numpy()
-    return column.values.to_numpy()[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Tokens that several documents of a task have, with their number."""
     held, size = [], 0
@@ -94,12 +94,13 @@ def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(times[often])], ["token", "times"])
 
     for batch in batches:
-        tokens, _ = _flat(batch["tokens"])
-        held.append(tokens)
-        size += len(tokens)
-        if size >= COUNTED_TOKENS:
-            yield counted()
-            held, size = [], 0
+        for start, end in slices(batch["text"]):
+            tokens, _ = shingle_sets(batch["text"].slice(start, end - start), SHINGLE_WORDS)
+            held.append(tokens.view(np.int64))
+            size += len(tokens)
+            if size >= COUNTED_TOKENS:
+                yield counted()
+                held, size = [], 0
     if size:
         yield counted()
 
@@ -115,7 +116,6 @@ def prefix_tokens(
     sizes = np.diff(starts)
     owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
     factor, mask = ORDERS[order], np.uint64((1 << TOKEN_BITS) - 1)
-    tokens = tokens.view(np.uint64)
     placed = (owner << np.uint64(TOKEN_BITS + 1)) | (tokens * np.uint64(factor) & mask)
     if len(common):
         at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -127,12 +127,14 @@ def prefix_tokens(
     return ((placed[chosen] & mask) * back & mask).view(np.int64), owner[chosen].view(np.int64)
 
 
-def _may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether sizes and bitmaps of two sets allow the similarity."""
-    differing = sum(F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH))
+def _may_be_similar(a: str, b: str, percent: int, bitmap: str = "sketch", size: int = SKETCH) -> Column:
+    """Whether sizes and bitmaps of two sets allow the similarity; a missing bitmap allows it."""
+    differing = sum(
+        F.bit_count(F.get(f"{a}.{bitmap}", F.lit(i)).bitwiseXOR(F.get(f"{b}.{bitmap}", F.lit(i)))) for i in range(size)
+    )
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (
-        (100 + percent) * differing <= (100 - percent) * (n_a + n_b)
+        (100 + percent) * F.coalesce(differing, F.lit(0)) <= (100 - percent) * (n_a + n_b)
     )
 
 
@@ -149,35 +151,83 @@ def _attach(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, common, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, common, percent: int) -> DataFrame:
     """Of the pairs ``a``, ``b``, keep those that pass the filters of the other orders and are similar."""
-    id_type = sets.schema["doc"].dataType.simpleString()
+    may_be = _may_be_similar("of_a", "of_b", percent, "wide", WIDE_SKETCH)
+    pairs = materialize(_attach(pairs, classes.select("doc", "n", "wide")).filter(may_be).select("a", "b"), "pairs")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def other_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sets_and_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                columns = [part["doc"]]
+            for start, end in slices(batch["text"]):
+                part = batch.slice(start, end - start)
+                tokens, starts = shingle_sets(part["text"], SHINGLE_WORDS)
+                columns = [(starts, tokens.view(np.int64))]
                 for order in range(1, len(ORDERS)):
-                    tokens, owner = prefix_tokens(*_flat(part["tokens"]), order, common.value, percent)
-                    starts = np.searchsorted(owner, np.arange(part.num_rows + 1))
-                    columns.append(pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(tokens)))
-                yield pa.RecordBatch.from_arrays(columns, ["doc", "prefix_2", "prefix_3"])
-
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    own = materialize(sets.select("doc", "tokens").join(paired, "doc", "left_semi"), "paired-sets")
-    prefixes = own.mapInArrow(other_orders, f"doc {id_type}, prefix_2 array<long>, prefix_3 array<long>")
-    near = _attach(pairs, prefixes)
+                    chosen, owner = prefix_tokens(tokens, starts, order, common.value, percent)
+                    columns.append((np.searchsorted(owner, np.arange(len(starts))), chosen))
+                lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values)) for at, values in columns]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *lists], ["doc", "tokens", "prefix_2", "prefix_3"])
+
+    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+    if paired.count() <= BROADCAST_IDS:
+        paired = F.broadcast(paired)
+    sets = materialize(
+        docs.join(paired, "doc_id", "left_semi")
+        .select("doc_id", "text")
+        .mapInArrow(
+            sets_and_prefixes,
+            f"doc {id_type}, tokens array<long>, prefix_2 array<long>, prefix_3 array<long>",
+        ),
+        "paired-sets",
+    )
+    near = _attach(pairs, sets.select("doc", "prefix_2", "prefix_3"))
     for column in ("prefix_2", "prefix_3"):
         near = near.filter(F.arrays_overlap(f"of_a.{column}", f"of_b.{column}"))
-    similar = _attach(near.select("a", "b"), own).filter(_similar("of_a", "of_b", percent))
+    similar = _attach(near.select("a", "b"), sets.select("doc", "tokens")).filter(_similar("of_a", "of_b", percent))
     return materialize(similar.select("a", "b"), "similar-pairs")
 
 
-def _common_tokens(staged: DataFrame) -> np.ndarray:
+def _hub_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pair each document with one other holder of some of its tokens, the hub of the token."""
+    of_doc = Window.partitionBy("doc").orderBy("token")
+    few = shared.withColumn("nth", F.row_number().over(of_doc)).filter(F.col("nth") <= HUB_TOKENS)
+    held = few.join(sketches, "doc").select(
+        "token", F.struct(F.xxhash64("doc").alias("hash"), "doc", "n", "sketch").alias("of_b")
+    )
+    return (
+        held.withColumn("of_a", F.min("of_b").over(Window.partitionBy("token")))
+        .filter("of_a.doc <> of_b.doc")
+        .filter(_may_be_similar("of_a", "of_b", percent))
+        .select(F.col("of_a.doc").alias("a"), F.col("of_b.doc").alias("b"))
+        .distinct()
+    )
+
+
+def _pairs_between(shared: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """All pairs of documents that share a token and are in different components."""
+    token = Window.partitionBy("token")
+    placed = (
+        shared.join(roots, shared["doc"] == roots["node"], "left")
+        .select("token", "doc", F.coalesce("root", "doc").alias("root"))
+        .withColumn("apart", F.min("root").over(token) < F.max("root").over(token))
+        .filter("apart")
+    )
+    held = placed.join(sketches, "doc").select("token", "root", F.struct("doc", "n", "sketch").alias("of"))
+    return (
+        held.toDF("token", "root_a", "of_a")
+        .join(held.toDF("token", "root_b", "of_b"), "token")
+        .filter("root_a < root_b")
+        .filter(_may_be_similar("of_a", "of_b", percent))
+        .select(F.col("of_a.doc").alias("a"), F.col("of_b.doc").alias("b"))
+        .distinct()
+    )
+
+
+def _common_tokens(docs: DataFrame) -> np.ndarray:
     """Up to ``COMMON_TOKENS`` tokens that the most documents have, sorted."""
     counts = materialize(
-        staged.select("tokens")
+        docs.select("text")
         .mapInArrow(_local_counts, "token long, times long")
         .groupBy("token")
         .agg(F.sum("times").alias("times")),
@@ -205,78 +255,55 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    staged = materialize(
-        docs.select("doc_id", "text").mapInArrow(
-            _shingle_rows,
-            f"doc_id {id_type}, n long, digest_1 long, digest_2 long, sketch array<long>, tokens array<long>",
+    docs = docs.select("doc_id", "text")
+    rows = materialize(
+        docs.mapInArrow(
+            _set_rows, f"doc_id {id_type}, n long, digest_1 long, digest_2 long, sketch array<long>, wide array<long>"
         ),
-        "shingles",
+        "shingle-sets",
     )
     key = ["n", "digest_1", "digest_2"]
     classes = materialize(
-        staged.filter("n > 0").groupBy(*key).agg(F.min("doc_id").alias("doc"), F.count(F.lit(1)).alias("copies")),
+        rows.filter("n > 0").groupBy(*key).agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")),
         "shingle-classes",
     )
-    sets = staged.join(classes.select("doc"), F.col("doc_id") == F.col("doc"), "left_semi").select(
-        F.col("doc_id").alias("doc"), "n", "sketch", "tokens"
-    )
-    common = spark.sparkContext.broadcast(_common_tokens(staged))
+    common = spark.sparkContext.broadcast(_common_tokens(docs))
 
     def first_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 4096):
-                part = batch.slice(start, 4096)
-                tokens, owner = prefix_tokens(*_flat(part["tokens"]), 0, common.value, percent)
-                yield pa.RecordBatch.from_arrays([pa.array(tokens), part["doc"].take(pa.array(owner))], ["token", "doc"])
-
-    shared = (
-        sets.select("doc", "tokens")
-        .mapInArrow(first_order, f"token long, doc {id_type}")
-        .withColumn("holders", F.expr("count(1) over (partition by token)"))
-        .filter("holders > 1")
-        .drop("holders")
+            for start, end in slices(batch["text"]):
+                tokens, starts = shingle_sets(batch["text"].slice(start, end - start), SHINGLE_WORDS)
+                digests = text_sums(mix(tokens + np.uint64(1)), starts).view(np.int64)
+                chosen, owner = prefix_tokens(tokens, starts, 0, common.value, percent)
+                # Of equal sets one is enough, so a text with very many copies doesn't flood its tokens.
+                once = np.zeros(len(digests), bool)
+                once[np.unique(digests, return_index=True)[1]] = True
+                chosen, owner = chosen[once[owner]], owner[once[owner]]
+                yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(digests[owner])], ["token", "digest_1"])
+
+    by_token = "over (partition by token)"
+    shared = materialize(
+        docs.select("text")
+        .mapInArrow(first_order, "token long, digest_1 long")
+        .withColumn("several", F.expr(f"min(digest_1) {by_token} <> max(digest_1) {by_token}"))
+        .filter("several")
+        .select("token", "digest_1")
+        .distinct()
+        .join(classes.select("digest_1", "doc"), "digest_1")
+        .select("token", "doc"),
+        "shared-tokens",
     )
-    shared = materialize(shared.join(sets.select("doc", "n", "sketch"), "doc"), "shared-tokens")
-    roots = small_table(spark, [], f"node {id_type}, root {id_type}")
-    turn = 0
-    while turn <= LINK_ROUNDS:
-        placed = shared.join(roots, shared["doc"] == roots["node"], "left").select(
-            "token", F.coalesce("root", "doc").alias("root"), F.struct("doc", "n", "sketch").alias("of")
-        )
-        if turn < LINK_ROUNDS:
-            # One document of each component that holds a token is compared with one hub.
-            by_hash = F.struct(F.xxhash64("of.doc", F.lit(turn)).alias("hash"), "of")
-            heads = placed.groupBy("token", "root").agg(F.min(by_hash).alias("head"))
-            hubs = heads.groupBy("token").agg(F.min("head").alias("hub"))
-            pairs = heads.join(hubs, "token").select(F.col("hub.of").alias("of_a"), F.col("head.of").alias("of_b"))
-            pairs = pairs.filter("of_a.doc <> of_b.doc")
-        else:
-            pairs = (
-                placed.toDF("token", "root_a", "of_a")
-                .join(placed.toDF("token", "root_b", "of_b"), "token")
-                .filter("root_a < root_b")
-            )
-        pairs = pairs.filter(_may_be_similar("of_a", "of_b", percent)).select(
-            F.col("of_a.doc").alias("a"), F.col("of_b.doc").alias("b")
-        )
-        if turn < LINK_ROUNDS:
-            # Two hubs for each document are enough here.
-            hubs_of = F.array(F.min("a"), F.max("a"))
-            pairs = pairs.groupBy("b").agg(hubs_of.alias("a")).select(F.explode(F.array_distinct("a")).alias("a"), "b")
-        pairs = materialize(pairs.distinct(), "candidate-pairs")
-        found = None if pairs.isEmpty() else _verify(pairs, sets, common, percent)
-        if found is None or found.isEmpty():
-            # Single links merge nothing more, so what is left is checked in full.
-            turn = max(turn + 1, LINK_ROUNDS)
-            continue
-        roots = connected_components(
-            found.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
-        )
-        turn += 1
+    sketches = classes.select("doc", "n", "sketch")
+    links = _verify(_hub_pairs(shared, sketches, percent), docs, classes, common, percent)
+    roots = connected_components(links)
+    rest = materialize(_pairs_between(shared, roots, sketches, percent), "pairs-between")
+    if not rest.isEmpty():
+        links = _verify(rest, docs, classes, common, percent).unionByName(roots.toDF("a", "b"))
+        roots = connected_components(links)
     classes = classes.join(roots, classes["doc"] == roots["node"], "left").select(
         *key, F.coalesce("root", "doc").alias("component_id")
     )
-    return staged.select("doc_id", *key).join(classes, key, "left").select(
+    return rows.select("doc_id", *key).join(classes, key, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

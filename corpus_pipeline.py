@@ -13,7 +13,7 @@ from brandpulse.sources.sinks import materialize
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier takes for bad ones."""
     labels = spark.read.parquet(table_path(source_dir, "labels"))
-    model = quality.train(quality.labelled_documents(docs, labels))
+    model = quality.train(docs, labels)
     return quality.score_quality(docs, model).filter("quality_score >= 0.5").drop("quality_score")
 
 
