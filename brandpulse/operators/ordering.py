@@ -149,7 +149,8 @@ def with_later_min(
         "_part", F.spark_partition_id()
     )
     in_part = Window.partitionBy("_part", *groups)
-    later = in_part.orderBy(F.col(order_col)).rangeBetween(1, Window.unboundedFollowing)
+    # Sorted downwards, later rows come first, so the frame only grows and each row is added once.
+    later = in_part.orderBy(F.col(order_col).desc()).rangeBetween(Window.unboundedPreceding, -1)
     local = materialize(
         ranged.withColumn("_local_min", F.min(value_col).over(later)).withColumn(
             "_part_min", F.min(value_col).over(in_part)
@@ -162,7 +163,7 @@ def with_later_min(
         per_part.withColumn("_parts", F.count(F.lit(1)).over(by_group))
         .withColumn(
             "_later",
-            F.min("_part_min").over(by_group.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)),
+            F.min("_part_min").over(by_group.orderBy(F.desc("_part")).rowsBetween(Window.unboundedPreceding, -1)),
         )
         .filter(F.col("_parts") > 1)
     )

@@ -161,7 +161,9 @@ def incremental_workbook_refresh(
     )
     if not outcomes.committed(run_id):
         uploads = read_table(spark, source_dir, "workbook_uploads")
-        history = read_table(spark, source_dir, "ingest_log").unionByName(own_log.union_all())
+        # Rows that this run wrote before it was stopped are not history to its rerun.
+        earlier = own_log.all_rows().filter(F.col("_batch") != run_id).drop("_batch")
+        history = read_table(spark, source_dir, "ingest_log").unionByName(earlier)
         catalog = read_table(spark, source_dir, "sheet_catalog")
         changed = up.changed_workbooks(uploads, history).join(
             catalog.select("dataset_id").distinct(), "dataset_id", "left_semi"

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +26,8 @@ from brandpulse.sources.tables import read_table
 class Workbooks:
     """The stages of the workbook path, each built once per job and shared.
 
-    The role-tagged cells are persisted (memory, spilling to disk) because
-    every stage reads them; the small derived tables (headers, violations)
+    The role-tagged cells are read anew by each stage, so no cache outlives
+    the job or hides a replaced input; the small derived tables (headers, violations)
     and the tidy penetration and driver rows are stored in the shared folder,
     which cuts their lineage: a lost executor recomputes from those files,
     not from the raw cells.
@@ -47,7 +46,7 @@ class Workbooks:
 
     @cached_property
     def rcells(self) -> DataFrame:
-        return wb.role_cells(self.cells, self.catalog).persist(StorageLevel.MEMORY_AND_DISK)
+        return wb.role_cells(self.cells, self.catalog)
 
     @cached_property
     def headers(self) -> DataFrame:
