@@ -8,9 +8,10 @@ from the written files instead of from the raw inputs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from brandpulse.session import new_run_id, output_root, shared_dir
 
@@ -48,3 +49,24 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = f"{shared_dir(df.sparkSession)}/brandpulse-stages/{label}-{new_run_id()}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_stages(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Give a ``materialize`` whose tables are removed at the end of the block.
+
+    For large steps on the way to a small table: write that one with
+    ``materialize`` within the block, and return nothing else that reads the others.
+    """
+    folder = f"{shared_dir(spark)}/brandpulse-stages/passing-{new_run_id()}"
+
+    def stage(df: DataFrame, label: str) -> DataFrame:
+        path = f"{folder}/{label}-{new_run_id()}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    try:
+        yield stage
+    finally:
+        made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
