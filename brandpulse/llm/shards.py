@@ -4,8 +4,7 @@ The tree splits all documents again and again at a weighted median, along the
 metadata dimension in which the documents of the node spread widest, until
 every leaf is one shard. Shards so hold near equal numbers of bytes and
 documents that are alike in metadata. Everything runs as DataFrame
-aggregations over one narrow row per distinct text; the driver only sees
-histograms of fixed size.
+aggregations over one narrow row per distinct text.
 """
 
 from __future__ import annotations
@@ -13,10 +12,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brandpulse.llm.small_tables import small_table
 from brandpulse.operators.ordering import with_positions
 from brandpulse.session import table_path
 from brandpulse.sources.sinks import materialize
@@ -24,6 +22,8 @@ from brandpulse.sources.sinks import materialize
 ROW_OVERHEAD = 16
 VALUE_BINS = 1024
 TIE_BINS = 4096
+#: Up to so many nodes, of some 50 bytes, go to all tasks; the rows of more are joined by a shuffle.
+BROADCAST_NODES = 1 << 16
 
 
 def text_as_number(col: Column) -> Column:
@@ -32,84 +32,76 @@ def text_as_number(col: Column) -> Column:
     return F.coalesce(F.conv(prefix, 16, 10).cast("double"), F.lit(-1.0))
 
 
-def _cut(histogram: dict[int, int], target: float) -> tuple[int, int]:
-    """The bin in which the running sum reaches ``target``, and the sum before it."""
-    before = 0
-    for b in sorted(histogram):
-        if before + histogram[b] >= target:
-            return b, before
-        before += histogram[b]
-    last = max(histogram)
-    return last, before - histogram[last]
+def _reached(rows: DataFrame, bin_column: str, target: str, columns: Sequence[str]) -> DataFrame:
+    """For each shard the bin in which the running sum of ``weight`` reaches ``target``, and the sum ``before`` it."""
+    return (
+        rows.groupBy("shard", *columns, bin_column)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("before", F.sum("weight").over(Window.partitionBy("shard").orderBy(bin_column)) - F.col("weight"))
+        .filter((F.col("before") < F.col(target)) & (F.col("before") + F.col("weight") >= F.col(target)))
+    )
 
 
-def _histograms(rows: DataFrame, cell: str) -> dict[int, dict[int, int]]:
-    found: dict[int, dict[int, int]] = {}
-    for r in rows.groupBy("shard", cell).agg(F.sum("weight").alias("weight")).collect():
-        found.setdefault(r["shard"], {})[r[cell]] = r["weight"]
-    return found
+def _with_nodes(rows: DataFrame, nodes: DataFrame, count: int, how: str) -> DataFrame:
+    """Join the columns of the tree's nodes, of which there are up to ``count``."""
+    return rows.join(F.broadcast(nodes) if count <= BROADCAST_NODES else nodes, "shard", how)
 
 
 def kd_shards(rows: DataFrame, dimensions: Sequence[str], shards: int) -> DataFrame:
-    """Add ``shard``, 0 to ``shards`` - 1, to ``rows`` with ``weight``, ``tie`` and numeric ``dimensions``.
+    """Add ``shard``, 0 to ``shards`` - 1, to ``rows`` with a positive ``weight``, ``tie`` and numeric ``dimensions``.
 
     A node of n shards is split into n // 2 and the rest, at the value below
     which that share of its weight lies. Rows with the value of the cut are
     split by ``tie``, a hash, so a value that a third of all rows share
-    doesn't unbalance the tree. Each level takes three aggregations, whose
-    results hold at most ``TIE_BINS`` numbers for each node. A node goes by
-    the first of its shards.
+    doesn't unbalance the tree. A node goes by the first of its shards. Each level
+    is stored, so the work grows with the tree's depth, and the nodes are
+    rows of a table too, so their number isn't bounded by the driver.
     """
-    spark = rows.sparkSession
-    spread: list[float] | None = None
-    placed, open_nodes = rows.withColumn("shard", F.lit(0)), {0: shards} if shards > 1 else {}
-    while open_nodes:
-        ranges = (
-            placed.groupBy("shard")
-            .agg(F.sum("weight"), F.array(*map(F.min, dimensions)), F.array(*map(F.max, dimensions)))
-            .collect()
-        )
-        nodes = []
-        for first, weight, low, high in ranges:
-            width = [h - x for h, x in zip(high, low)]
-            spread = spread or [w or 1.0 for w in width]
-            if first in open_nodes:
-                widest = max(range(len(width)), key=lambda i: width[i] / spread[i])
-                nodes.append((first, widest, low[widest], width[widest] or 1.0, weight))
-        if not nodes:
-            break
-        level = small_table(
-            spark, [n[:4] for n in nodes], "shard int, dimension int, low double, width double"
+    placed = rows.withColumns({"shard": F.lit(0), "parts": F.lit(shards)})
+    widths = F.array(*[F.max(d) - F.min(d) for d in dimensions])
+    spread = F.array(*[F.lit(w or 1.0) for w in rows.agg(widths).first()[0] or []])
+    axes = F.array(*dimensions)
+    for level in range((shards - 1).bit_length()):
+        nodes = (
+            placed.filter("parts > 1")
+            .groupBy("shard", "parts")
+            .agg(F.sum("weight").alias("total"), F.array(*map(F.min, dimensions)).alias("low"), widths.alias("width"))
+            .withColumn("relative", F.zip_with("width", spread, lambda w, s: w / s))
+            .withColumn("axis", F.array_position("relative", F.array_max("relative")).cast("int") - 1)
+            .select(
+                "shard",
+                "axis",
+                F.get("low", "axis").alias("low"),
+                F.get("width", "axis").alias("width"),
+                F.floor(F.col("parts") / 2).cast("int").alias("half"),
+                (F.col("total") * F.floor(F.col("parts") / 2) / F.col("parts")).alias("target"),
+            )
         )
-        share = (F.get(F.array(*dimensions), F.col("dimension")) - F.col("low")) / F.col("width")
-        split = placed.join(F.broadcast(level), "shard", "left").withColumn(
-            "cell", F.floor(share * (VALUE_BINS - 1)).cast("int")
+        share = F.when(F.col("width") > 0, (F.get(axes, "axis") - F.col("low")) / F.col("width")).otherwise(0.0)
+        cell = F.floor(share * (VALUE_BINS - 1)).cast("int")
+        of_node = ["axis", "low", "width", "half", "target"]
+        cuts = materialize(
+            _reached(_with_nodes(placed, nodes, 1 << level, "inner").withColumn("cell", cell), "cell", "target", of_node)
+            .withColumn("left", F.col("target") - F.col("before"))
+            .select("shard", "axis", "low", "width", "half", "left", F.col("cell").alias("cut")),
+            "shard-cuts",
         )
-        by_value = _histograms(split.filter("cell is not null"), "cell")
-        targets = {n[0]: n[4] * (open_nodes[n[0]] // 2) / open_nodes[n[0]] for n in nodes}
-        cuts = {first: _cut(by_value[first], target) for first, target in targets.items()}
-        at_cut = small_table(spark, [(f, c) for f, (c, _) in cuts.items()], "shard int, cell int")
-        by_tie = _histograms(split.join(F.broadcast(at_cut), ["shard", "cell"]), "tie")
-        moves, below = [], {}
-        for first, (cell, before) in cuts.items():
-            left = targets[first] - before
-            tie, under = _cut(by_tie[first], left)
-            # The rows at the cut go to the side that they leave nearer to the target.
-            tie += 2 * (left - under) >= by_tie[first][tie]
-            half = open_nodes[first] // 2
-            moves.append((first, cell, int(tie), half))
-            below |= {first: half, first + half: open_nodes[first] - half}
-        level = small_table(spark, moves, "shard int, cut int, cut_tie int, half int")
-        right = (F.col("cell") > F.col("cut")) | (
-            (F.col("cell") == F.col("cut")) & (F.col("tie") >= F.col("cut_tie"))
+        at_cut = _with_nodes(placed, cuts, 1 << level, "inner").filter(cell == F.col("cut"))
+        # The rows at the cut go to the side that they leave nearer to the target.
+        nearer = 2 * (F.col("left") - F.col("before")) >= F.col("weight")
+        ties = _reached(at_cut, "tie", "left", ["left"]).select(
+            "shard", (F.col("tie") + nearer.cast("int")).alias("cut_tie")
         )
-        placed = (
-            split.join(F.broadcast(level), "shard", "left")
-            .withColumn("shard", F.col("shard") + F.when(right, F.col("half")).otherwise(0))
-            .select(*rows.columns, "shard")
+        right = (cell > F.col("cut")) | ((cell == F.col("cut")) & (F.col("tie") >= F.col("cut_tie")))
+        moved = F.when(F.col("half").isNull(), 0).when(right, F.col("half")).otherwise(0)
+        parts = F.when(F.col("half").isNull(), F.col("parts")).when(right, F.col("parts") - F.col("half"))
+        placed = materialize(
+            _with_nodes(placed, cuts.join(ties, "shard"), 1 << level, "left").select(
+                *rows.columns, (F.col("shard") + moved).alias("shard"), parts.otherwise(F.col("half")).alias("parts")
+            ),
+            "shard-level",
         )
-        open_nodes = {first: n for first, n in below.items() if n > 1}
-    return placed
+    return placed.drop("parts")
 
 
 def shard_documents(

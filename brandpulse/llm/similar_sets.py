@@ -10,8 +10,8 @@ Before the other orders are tried, a bitmap of each set bounds how much two sets
 can overlap, which drops most pairs that share a token by chance.
 
 Large groups of near copies don't cost all their pairs. First, single links to
-one document of each token merge most of a group; after that, only pairs that
-would join two components are candidates.
+one document of each token merge most of a group, in two turns; after that, only
+pairs that would join two components are candidates.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from brandpulse.llm.components import connected_components
 from brandpulse.llm.words import TOKEN_BITS, mix, shingle_sets, slices, text_sums
 from brandpulse.session import table_path
-from brandpulse.sources.sinks import materialize
+from brandpulse.sources.sinks import materialize, passing_stages
 
 SHINGLE_WORDS = 5
 #: Least similarity in percent.
@@ -44,6 +44,8 @@ WIDE_SKETCH = 32
 WIDE_FROM = 500
 #: Tokens of each document by which it is first compared with one other.
 HUB_TOKENS = 8
+#: So many times, before the search for all pairs between components.
+HUB_TURNS = 2
 #: Up to so many documents that are in candidate pairs go to all tasks; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -151,69 +153,87 @@ def _attach(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, common, percent: int) -> DataFrame:
-    """Of the pairs ``a``, ``b``, keep those that pass the filters of the other orders and are similar."""
-    may_be = _may_be_similar("of_a", "of_b", percent, "wide", WIDE_SKETCH)
-    pairs = materialize(_attach(pairs, classes.select("doc", "n", "wide")).filter(may_be).select("a", "b"), "pairs")
+def _of_paired(docs: DataFrame, pairs: DataFrame, lists, columns: str, stage) -> DataFrame:
+    """A table of ``doc`` and the lists that ``lists`` makes of token sets, for the documents in ``pairs``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
-    def sets_and_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
                 part = batch.slice(start, end - start)
-                tokens, starts = shingle_sets(part["text"], SHINGLE_WORDS)
-                columns = [(starts, tokens.view(np.int64))]
-                for order in range(1, len(ORDERS)):
-                    chosen, owner = prefix_tokens(tokens, starts, order, common.value, percent)
-                    columns.append((np.searchsorted(owner, np.arange(len(starts))), chosen))
-                lists = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values)) for at, values in columns]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *lists], ["doc", "tokens", "prefix_2", "prefix_3"])
-
-    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
+                made = lists(*shingle_sets(part["text"], SHINGLE_WORDS))
+                arrays = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values)) for at, values in made]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *arrays], ["doc", *names])
+
+    names = [c.split()[0] for c in columns.split(", ")]
+    paired = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
     if paired.count() <= BROADCAST_IDS:
         paired = F.broadcast(paired)
-    sets = materialize(
-        docs.join(paired, "doc_id", "left_semi")
-        .select("doc_id", "text")
-        .mapInArrow(
-            sets_and_prefixes,
-            f"doc {id_type}, tokens array<long>, prefix_2 array<long>, prefix_3 array<long>",
-        ),
-        "paired-sets",
+    found = docs.join(paired, "doc_id", "left_semi").select("doc_id", "text")
+    return stage(found.mapInArrow(make, f"doc {id_type}, {columns}"), "paired-sets")
+
+
+def _verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, common, percent: int) -> DataFrame:
+    """Of the pairs ``a``, ``b``, keep those that pass the filters of the other orders and are similar.
+
+    Whole sets are only made of documents whose pairs pass all filters.
+    """
+
+    def prefixes(tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for order in range(1, len(ORDERS)):
+            chosen, owner = prefix_tokens(tokens, starts, order, common.value, percent)
+            # Half of a token's bits do for a filter: equal tokens stay equal.
+            yield np.searchsorted(owner, np.arange(len(starts))), chosen.astype(np.int32)
+
+    def whole(tokens: np.ndarray, starts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [(starts, tokens.view(np.int64))]
+
+    with passing_stages(docs.sparkSession) as stage:
+        may_be = _may_be_similar("of_a", "of_b", percent, "wide", WIDE_SKETCH)
+        pairs = stage(_attach(pairs, classes.select("doc", "n", "wide")).filter(may_be).select("a", "b"), "pairs")
+        near = _attach(pairs, _of_paired(docs, pairs, prefixes, "prefix_2 array<int>, prefix_3 array<int>", stage))
+        for column in ("prefix_2", "prefix_3"):
+            near = near.filter(F.arrays_overlap(f"of_a.{column}", f"of_b.{column}"))
+        near = stage(near.select("a", "b"), "near-pairs")
+        similar = _attach(near, _of_paired(docs, near, whole, "tokens array<long>", stage))
+        return materialize(similar.filter(_similar("of_a", "of_b", percent)).select("a", "b"), "similar-pairs")
+
+
+def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """The rows of tokens that documents of several components have, with the components' ``root``."""
+    token = Window.partitionBy("token")
+    return (
+        shared.select("token", "doc")
+        .join(roots, F.col("doc") == F.col("node"), "left")
+        .select("token", "doc", F.coalesce("root", "doc").alias("root"))
+        .withColumn("apart", F.min("root").over(token) < F.max("root").over(token))
+        .filter("apart")
+        .drop("apart")
     )
-    near = _attach(pairs, sets.select("doc", "prefix_2", "prefix_3"))
-    for column in ("prefix_2", "prefix_3"):
-        near = near.filter(F.arrays_overlap(f"of_a.{column}", f"of_b.{column}"))
-    similar = _attach(near.select("a", "b"), sets.select("doc", "tokens")).filter(_similar("of_a", "of_b", percent))
-    return materialize(similar.select("a", "b"), "similar-pairs")
 
 
-def _hub_pairs(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Pair each document with one other holder of some of its tokens, the hub of the token."""
-    of_doc = Window.partitionBy("doc").orderBy("token")
+def _hub_pairs(shared: DataFrame, sketches: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pair each document with one holder of some of its tokens, the hub of the token, in another component.
+
+    Each token draws its own hub, and each turn draws anew. A document that isn't
+    similar to one hub of a group so meets others.
+    """
+    of_doc = Window.partitionBy("doc").orderBy(F.xxhash64("token", F.lit(turn)), "token")
     few = shared.withColumn("nth", F.row_number().over(of_doc)).filter(F.col("nth") <= HUB_TOKENS)
-    held = few.join(sketches, "doc").select(
-        "token", F.struct(F.xxhash64("doc").alias("hash"), "doc", "n", "sketch").alias("of_b")
-    )
+    drawn = F.xxhash64("doc", "token", F.lit(turn)).alias("hash")
+    held = few.join(sketches, "doc").select("token", F.struct(drawn, "doc", "root", "n", "sketch").alias("of_b"))
     return (
         held.withColumn("of_a", F.min("of_b").over(Window.partitionBy("token")))
-        .filter("of_a.doc <> of_b.doc")
+        .filter("of_a.root <> of_b.root")
         .filter(_may_be_similar("of_a", "of_b", percent))
         .select(F.col("of_a.doc").alias("a"), F.col("of_b.doc").alias("b"))
         .distinct()
     )
 
 
-def _pairs_between(shared: DataFrame, roots: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+def _pairs_between(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """All pairs of documents that share a token and are in different components."""
-    token = Window.partitionBy("token")
-    placed = (
-        shared.join(roots, shared["doc"] == roots["node"], "left")
-        .select("token", "doc", F.coalesce("root", "doc").alias("root"))
-        .withColumn("apart", F.min("root").over(token) < F.max("root").over(token))
-        .filter("apart")
-    )
-    held = placed.join(sketches, "doc").select("token", "root", F.struct("doc", "n", "sketch").alias("of"))
+    held = shared.join(sketches, "doc").select("token", "root", F.struct("doc", "n", "sketch").alias("of"))
     return (
         held.toDF("token", "root_a", "of_a")
         .join(held.toDF("token", "root_b", "of_b"), "token")
@@ -294,12 +314,17 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         "shared-tokens",
     )
     sketches = classes.select("doc", "n", "sketch")
-    links = _verify(_hub_pairs(shared, sketches, percent), docs, classes, common, percent)
-    roots = connected_components(links)
-    rest = materialize(_pairs_between(shared, roots, sketches, percent), "pairs-between")
-    if not rest.isEmpty():
-        links = _verify(rest, docs, classes, common, percent).unionByName(roots.toDF("a", "b"))
-        roots = connected_components(links)
+    roots = spark.createDataFrame([], classes.select(F.col("doc").alias("node"), F.col("doc").alias("root")).schema)
+    shared = shared.withColumn("root", F.col("doc"))
+    for turn in range(HUB_TURNS + 1):
+        last = turn == HUB_TURNS
+        pairs = _pairs_between(shared, sketches, percent) if last else _hub_pairs(shared, sketches, percent, turn)
+        pairs = materialize(pairs, "candidates")
+        if not pairs.isEmpty():
+            links = _verify(pairs, docs, classes, common, percent).unionByName(roots.toDF("a", "b"))
+            roots = connected_components(links)
+        if not last:
+            shared = materialize(_apart(shared, roots), "tokens-apart")
     classes = classes.join(roots, classes["doc"] == roots["node"], "left").select(
         *key, F.coalesce("root", "doc").alias("component_id")
     )
