@@ -41,6 +41,31 @@ def test_components_match_all_pairs(docs):
     assert found == {i: (len(s), root[i]) for i, s in rows.items()}
 
 
+def test_a_large_group_of_near_copies_is_one_component(spark):
+    """Copies that each lack other words are linked through several hubs, not to one alone."""
+    pick = random.Random(5)
+    words = [f"w{i}" for i in range(120)]
+    rows = [(i, " ".join([*words[: 60 - pick.randint(0, 8)], *words[60 + pick.randint(0, 8) :]])) for i in range(150)]
+    sets = {i: _shingles(t) for i, t in rows}
+    reached, todo = {0}, [0]
+    while todo:
+        s = sets[todo.pop()]
+        new = [i for i, t in sets.items() if i not in reached and 100 * len(s & t) >= 75 * len(s | t)]
+        reached.update(new)
+        todo += new
+    found = similar_sets.similar_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"] for r in found if r["component_id"] == 0} == reached
+
+
+def test_tree_splits_at_weighted_medians(spark):
+    """Shards weigh nearly the same, also where most rows share one value."""
+    rows = [(i, 1 + i % 3, i * 37 % shards.TIE_BINS, 0.0 if i % 4 else float(i), 1.0) for i in range(4000)]
+    table = spark.createDataFrame(rows, "id long, weight long, tie int, x double, y double")
+    placed = shards.kd_shards(table, ["x", "y"], 5).groupBy("shard").agg(F.sum("weight").alias("weight")).collect()
+    assert sorted(r["shard"] for r in placed) == list(range(5))
+    assert all(abs(r["weight"] - 8000 / 5) < 40 for r in placed)
+
+
 def test_ids_survive_the_coder():
     ids = np.random.default_rng(1).zipf(1.3, 5000) % 49_000
     blocks = id_coder.encode_ids(ids)
