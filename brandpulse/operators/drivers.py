@@ -83,9 +83,9 @@ def rank_priority(contributions: DataFrame) -> DataFrame:
     return with_positions(contributions, ["dataset_id"], priority_order())
 
 
-def top_priority(ranked: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` ranked rows of each dataset."""
-    return ranked.filter(F.col("position") < n)
+def top_priority(contributions: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of each dataset in the order of ``rank_priority``, without ranking the others."""
+    return top_n_within(contributions, ["dataset_id"], priority_order(), n)
 
 
 def priority_rows(scored: DataFrame, drivers: DataFrame) -> DataFrame:

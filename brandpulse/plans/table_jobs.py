@@ -121,7 +121,7 @@ def rank_priority(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_priority(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The first ``n`` ranked priority rows of each dataset."""
-    return drv.top_priority(rank_priority(spark, source_dir), n)
+    return drv.top_priority(driver_contributions(spark, source_dir), n)
 
 
 def _priority_report_rows(
