@@ -6,8 +6,9 @@ first n - ceil(t n) + 1 tokens share one. This holds for every order at once, so
 a pair is a candidate only if it passes the filter under each of several orders,
 and only candidates are verified. Common tokens come last in every order.
 
-Before the other orders are tried, a bitmap of each set bounds how much two sets
-can overlap, which drops most pairs that share a token by chance.
+Before the other orders are tried, bitmaps of the sets bound how much two sets
+can overlap: a short one drops most pairs that share a token by chance, and one
+whose length fits the set's size leaves little but pairs near the threshold.
 
 Large groups of near copies don't cost all their pairs. First, single links to
 one document of each token merge most of a group, in two turns; after that, only
@@ -38,10 +39,10 @@ COMMON_TOKENS = 500_000
 #: Tokens that are counted at once in a task, and the least count there that is passed on.
 COUNTED_TOKENS = 4_000_000
 LEAST_COUNT = 3
-#: 64-bit numbers of a set's bitmap, and of the second one that sets of more tokens have.
+#: 64-bit numbers of each set's short bitmap.
 SKETCH = 8
-WIDE_SKETCH = 32
-WIDE_FROM = 500
+#: Most tokens of a set for each length of its fitted bitmap, which has 1, 4, 16, ... 64-bit numbers.
+FITTED = 32 * 4 ** np.arange(14)
 #: Tokens of each document by which it is first compared with one other.
 HUB_TOKENS = 8
 #: So many times, before the search for all pairs between components.
@@ -50,17 +51,20 @@ HUB_TURNS = 2
 BROADCAST_IDS = 1_000_000
 
 
-def set_sketches(tokens: np.ndarray, starts: np.ndarray, size: int = SKETCH) -> np.ndarray:
-    """A bitmap of each set: every token flips one bit.
+def set_sketches(tokens: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each set's bitmap starts, and all bitmaps, of ``sizes`` 64-bit numbers each: every token flips one bit.
 
-    Two sets differ in at least as many tokens as their bitmaps do in bits.
+    Two sets differ in at least as many tokens as their bitmaps do in bits, if these have one length.
     """
-    bits = size * 64
-    sets = len(starts) - 1
-    owner = np.repeat(np.arange(sets), np.diff(starts))
-    at = owner * bits + (mix(tokens) % np.uint64(bits)).astype(np.int64)
-    odd = (np.bincount(at, minlength=sets * bits) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64)
+    bounds = np.concatenate([[0], np.cumsum(sizes)])
+    bits = np.repeat(64 * sizes, np.diff(starts))
+    at = np.repeat(64 * bounds[:-1], np.diff(starts)) + (mix(tokens) % bits.astype(np.uint64)).astype(np.int64)
+    odd = (np.bincount(at, minlength=64 * bounds[-1]) & 1).astype(np.uint8)
+    return bounds, np.packbits(odd).view(np.int64)
+
+
+def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,19 +74,10 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part = batch.slice(start, end - start)
             tokens, starts = shingle_sets(part["text"], SHINGLE_WORDS)
             digests = [text_sums(mix(tokens + np.uint64(salt)), starts).view(np.int64) for salt in (1, 2)]
-            sketches = set_sketches(tokens, starts)
-            wide = set_sketches(tokens, starts, WIDE_SKETCH).reshape(-1, WIDE_SKETCH)
-            is_wide = np.diff(starts) >= WIDE_FROM
-            ends = np.concatenate([[0], np.cumsum(is_wide * WIDE_SKETCH)])
+            sketches = set_sketches(tokens, starts, np.full(len(part), SKETCH))
             yield pa.RecordBatch.from_arrays(
-                [
-                    part["doc_id"],
-                    pa.array(np.diff(starts)),
-                    *map(pa.array, digests),
-                    pa.ListArray.from_arrays(pa.array(range(0, len(sketches) + 1, SKETCH), pa.int32()), pa.array(sketches)),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(wide[is_wide].ravel())),
-                ],
-                ["doc_id", "n", "digest_1", "digest_2", "sketch", "wide"],
+                [part["doc_id"], pa.array(np.diff(starts)), *map(pa.array, digests), _lists(*sketches)],
+                ["doc_id", "n", "digest_1", "digest_2", "sketch"],
             )
 
 
@@ -129,17 +124,24 @@ def prefix_tokens(
     return ((placed[chosen] & mask) * back & mask).view(np.int64), owner[chosen].view(np.int64)
 
 
-def _may_be_similar(a: str, b: str, percent: int, bitmap: str = "sketch", size: int = SKETCH) -> Column:
-    """Whether sizes and bitmaps of two sets allow the similarity; a missing bitmap allows it."""
-    differing = sum(
-        F.bit_count(F.get(f"{a}.{bitmap}", F.lit(i)).bitwiseXOR(F.get(f"{b}.{bitmap}", F.lit(i)))) for i in range(size)
-    )
+def _may_be_similar(a: str, b: str, percent: int, differing: Column | None = None) -> Column:
+    """Whether the sizes of two sets and the ``differing`` bits of their bitmaps (by default the short ones) allow the similarity."""
+    if differing is None:
+        differing = sum(
+            F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH)
+        )
     n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     return (100 * F.least(n_a, n_b) >= percent * F.greatest(n_a, n_b)) & (
-        (100 + percent) * F.coalesce(differing, F.lit(0)) <= (100 - percent) * (n_a + n_b)
+        (100 + percent) * differing <= (100 - percent) * (n_a + n_b)
     )
 
 
+def _fitted_difference(a: str, b: str) -> Column:
+    """Differing bits of two fitted bitmaps; 0 if these have two lengths, so that they tell nothing."""
+    bits = F.zip_with(f"{a}.fitted", f"{b}.fitted", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.coalesce(F.aggregate(bits, F.lit(0), lambda total, n: total + n), F.lit(0))
+
+
 def _similar(a: str, b: str, percent: int) -> Column:
     shared = F.size(F.array_intersect(f"{a}.tokens", f"{b}.tokens"))
     return 100 * shared >= percent * (F.size(f"{a}.tokens") + F.size(f"{b}.tokens") - shared)
@@ -154,32 +156,33 @@ def _attach(pairs: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _of_paired(docs: DataFrame, pairs: DataFrame, lists, columns: str, stage) -> DataFrame:
-    """A table of ``doc`` and the lists that ``lists`` makes of token sets, for the documents in ``pairs``."""
+    """A table of ``doc``, its set's size ``n`` and the lists that ``lists`` makes of token sets, for the documents in ``pairs``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
                 part = batch.slice(start, end - start)
-                made = lists(*shingle_sets(part["text"], SHINGLE_WORDS))
-                arrays = [pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(values)) for at, values in made]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], *arrays], ["doc", *names])
+                tokens, starts = shingle_sets(part["text"], SHINGLE_WORDS)
+                arrays = [_lists(*made) for made in lists(tokens, starts)]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(starts)), *arrays], ["doc", "n", *names])
 
     names = [c.split()[0] for c in columns.split(", ")]
     paired = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
     if paired.count() <= BROADCAST_IDS:
         paired = F.broadcast(paired)
     found = docs.join(paired, "doc_id", "left_semi").select("doc_id", "text")
-    return stage(found.mapInArrow(make, f"doc {id_type}, {columns}"), "paired-sets")
+    return stage(found.mapInArrow(make, f"doc {id_type}, n long, {columns}"), "paired-sets")
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, common, percent: int) -> DataFrame:
-    """Of the pairs ``a``, ``b``, keep those that pass the filters of the other orders and are similar.
+def _verify(pairs: DataFrame, docs: DataFrame, common, percent: int) -> DataFrame:
+    """Of the pairs ``a``, ``b``, keep those that pass the fitted bitmaps and the filters of the other orders, and are similar.
 
     Whole sets are only made of documents whose pairs pass all filters.
     """
 
-    def prefixes(tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def filters(tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        yield set_sketches(tokens, starts, 4 ** np.searchsorted(FITTED, np.diff(starts)))
         for order in range(1, len(ORDERS)):
             chosen, owner = prefix_tokens(tokens, starts, order, common.value, percent)
             # Half of a token's bits do for a filter: equal tokens stay equal.
@@ -189,13 +192,15 @@ def _verify(pairs: DataFrame, docs: DataFrame, classes: DataFrame, common, perce
         return [(starts, tokens.view(np.int64))]
 
     with passing_stages(docs.sparkSession) as stage:
-        may_be = _may_be_similar("of_a", "of_b", percent, "wide", WIDE_SKETCH)
-        pairs = stage(_attach(pairs, classes.select("doc", "n", "wide")).filter(may_be).select("a", "b"), "pairs")
-        near = _attach(pairs, _of_paired(docs, pairs, prefixes, "prefix_2 array<int>, prefix_3 array<int>", stage))
+        columns = "fitted array<long>, prefix_2 array<int>, prefix_3 array<int>"
+        sets = _of_paired(docs, pairs, filters, columns, stage)
+        may_be = _may_be_similar("of_a", "of_b", percent, _fitted_difference("of_a", "of_b"))
+        pairs = stage(_attach(pairs, sets.select("doc", "n", "fitted")).filter(may_be).select("a", "b"), "pairs")
+        near = _attach(pairs, sets.select("doc", "prefix_2", "prefix_3"))
         for column in ("prefix_2", "prefix_3"):
             near = near.filter(F.arrays_overlap(f"of_a.{column}", f"of_b.{column}"))
         near = stage(near.select("a", "b"), "near-pairs")
-        similar = _attach(near, _of_paired(docs, near, whole, "tokens array<long>", stage))
+        similar = _attach(near, _of_paired(docs, near, whole, "tokens array<long>", stage).select("doc", "tokens"))
         return materialize(similar.filter(_similar("of_a", "of_b", percent)).select("a", "b"), "similar-pairs")
 
 
@@ -278,13 +283,13 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.select("doc_id", "text")
     rows = materialize(
         docs.mapInArrow(
-            _set_rows, f"doc_id {id_type}, n long, digest_1 long, digest_2 long, sketch array<long>, wide array<long>"
+            _set_rows, f"doc_id {id_type}, n long, digest_1 long, digest_2 long, sketch array<long>"
         ),
         "shingle-sets",
     )
     key = ["n", "digest_1", "digest_2"]
     classes = materialize(
-        rows.filter("n > 0").groupBy(*key).agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch"), F.first("wide").alias("wide")),
+        rows.filter("n > 0").groupBy(*key).agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch")),
         "shingle-classes",
     )
     common = spark.sparkContext.broadcast(_common_tokens(docs))
@@ -321,7 +326,7 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         pairs = _pairs_between(shared, sketches, percent) if last else _hub_pairs(shared, sketches, percent, turn)
         pairs = materialize(pairs, "candidates")
         if not pairs.isEmpty():
-            links = _verify(pairs, docs, classes, common, percent).unionByName(roots.toDF("a", "b"))
+            links = _verify(pairs, docs, common, percent).unionByName(roots.toDF("a", "b"))
             roots = connected_components(links)
         if not last:
             shared = materialize(_apart(shared, roots), "tokens-apart")
