@@ -155,6 +155,12 @@ def _attach(pairs: DataFrame, rows: DataFrame) -> DataFrame:
     return pairs
 
 
+def _paired(rows: DataFrame, key: str, pairs: DataFrame, stage) -> DataFrame:
+    """The rows whose ``key`` is a document in ``pairs``."""
+    ids = stage(pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct(), "paired-ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, key, "left_semi")
+
+
 def _of_paired(docs: DataFrame, pairs: DataFrame, lists, columns: str, stage) -> DataFrame:
     """A table of ``doc``, its set's size ``n`` and the lists that ``lists`` makes of token sets, for the documents in ``pairs``."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -168,10 +174,7 @@ def _of_paired(docs: DataFrame, pairs: DataFrame, lists, columns: str, stage) ->
                 yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(np.diff(starts)), *arrays], ["doc", "n", *names])
 
     names = [c.split()[0] for c in columns.split(", ")]
-    paired = stage(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "paired-ids")
-    if paired.count() <= BROADCAST_IDS:
-        paired = F.broadcast(paired)
-    found = docs.join(paired, "doc_id", "left_semi").select("doc_id", "text")
+    found = _paired(docs.select("doc_id", "text"), "doc_id", pairs, stage)
     return stage(found.mapInArrow(make, f"doc {id_type}, n long, {columns}"), "paired-sets")
 
 
@@ -196,7 +199,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, common, percent: int) -> DataFram
         sets = _of_paired(docs, pairs, filters, columns, stage)
         may_be = _may_be_similar("of_a", "of_b", percent, _fitted_difference("of_a", "of_b"))
         pairs = stage(_attach(pairs, sets.select("doc", "n", "fitted")).filter(may_be).select("a", "b"), "pairs")
-        near = _attach(pairs, sets.select("doc", "prefix_2", "prefix_3"))
+        near = _attach(pairs, _paired(sets.select("doc", "prefix_2", "prefix_3"), "doc", pairs, stage))
         for column in ("prefix_2", "prefix_3"):
             near = near.filter(F.arrays_overlap(f"of_a.{column}", f"of_b.{column}"))
         near = stage(near.select("a", "b"), "near-pairs")
