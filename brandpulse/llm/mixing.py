@@ -104,14 +104,32 @@ def route_words(
     return [sum(edges[e][1] for e in out[i] if edges[e][0] == 0) for i in range(1, len(patterns) + 1)]
 
 
-def _fill(rows: Sequence, wanted: float) -> tuple[list[int], int]:
-    """Keys of the rows taken in turn wherever they still fit into ``wanted``, and their sum."""
-    keys, taken = [], 0
-    for r in rows:
-        if taken + r["size"] <= wanted:
-            keys.append(r["key"])
-            taken += r["size"]
-    return keys, taken
+def _fill(sizes: Mapping[int, int], share: float, rest: int, small: int) -> list[int]:
+    """Keys of the large documents to take, given each one's size.
+
+    Their sum is the one nearest to ``share``, their part of the ``rest`` words
+    wanted, from which other documents, of ``small`` words together, best make up
+    the difference. Sums are told apart to about a millionth of all large documents.
+    """
+    unit = max(1, sum(sizes.values()) >> 20)
+    cells = {key: round(size / unit) for key, size in sizes.items()}
+    reached = [1]  # bit n is set if some of the documents so far have n units together
+    for n in cells.values():
+        reached.append(reached[-1] | reached[-1] << n)
+    middle = int(share / unit)
+    below = (reached[-1] & (2 << middle) - 1).bit_length() - 1
+    above = reached[-1] >> middle + 1
+    sums = [below, middle + (above & -above).bit_length()] if above else [below]
+
+    def miss(n: int) -> tuple[float, float]:
+        return max(n * unit - rest, rest - small - n * unit, 0), abs(n * unit - share)
+
+    left, keys = min(sums, key=miss), []
+    for before, key in zip(reached[-2::-1], reversed(cells)):
+        if not before >> left & 1:
+            keys.append(key)
+            left -= cells[key]
+    return keys
 
 
 def choose_copies(rows: DataFrame, amounts: Sequence[tuple[list, int, int]]) -> list[tuple]:
@@ -140,14 +158,15 @@ def choose_copies(rows: DataFrame, amounts: Sequence[tuple[list, int, int]]) ->
     tagged = rows.join(F.broadcast(table), rows["sources"].eqNullSafe(table["sources"])).select(
         "pattern", "size", "key", (F.col("size") > F.col("large")).alias("is_large")
     )
-    by_pattern: dict[int, list] = {i: [] for i in plan}
+    by_pattern: dict[int, dict[int, int]] = {i: {} for i in plan}
     for r in tagged.filter("is_large").orderBy("pattern", "key").collect():
-        by_pattern[r["pattern"]].append(r)
+        sizes = by_pattern[r["pattern"]]
+        sizes[r["key"]] = sizes.get(r["key"], 0) + r["size"]
     for i, p in plan.items():
-        large = sum(r["size"] for r in by_pattern[i])
-        words = amounts[i][1]
-        p["keys"], taken = _fill(by_pattern[i], p["rest"] * large / words if words else 0)
-        p["rest"] -= taken
+        sizes, words = by_pattern[i], amounts[i][1]
+        large = sum(sizes.values())
+        p["keys"] = _fill(sizes, p["rest"] * large / words if words else 0, p["rest"], words - large)
+        p["rest"] -= sum(sizes[k] for k in p["keys"])
     small = tagged.filter("not is_large and size > 0").withColumn(
         "bucket", F.shiftright("key", 52).cast("int")
     )

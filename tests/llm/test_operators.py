@@ -121,6 +121,21 @@ def test_mix_repeats_and_shards_have_no_gaps(docs):
         assert slots == list(range(len(slots)))
 
 
+@pytest.mark.parametrize(("sizes", "wanted", "taken"), [
+    ([1000], 950, 1000),
+    ([1000], 1950, 2000),
+    ([1000], 450, 0),
+    ([600, 600, 600], 1100, 1200),
+    ([700, 500, 400, 300], 1200, 1200),
+    ([1000] + [5] * 200, 1100, 1100),
+])
+def test_few_long_documents_come_nearest_to_the_target(spark, sizes, wanted, taken):
+    rows = [(i, "word " * n) for i, n in enumerate(sizes)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    mixed = mixing.mix_documents(table, F.array(F.lit("a")), lambda _: {"a": float(wanted)})
+    assert abs(mixed.agg(F.sum(F.col("mix_size") * F.col("mix_copies"))).first()[0] - taken) <= 5
+
+
 def test_flow_prefers_fresh_words():
     patterns = [(frozenset("a"), 100), (frozenset("ab"), 100)]
     assert mixing.route_words(patterns, {"a": 100.0, "b": 100.0}, 2) == [100, 100]
