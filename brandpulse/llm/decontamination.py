@@ -8,6 +8,7 @@ distance then verifies the text around each hit.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,12 +25,18 @@ from brandpulse.session import table_path
 ERROR_SHARE = 0.15
 #: Words of a piece that are looked up; longer pieces are found by their first words.
 PIECE_WORDS = 4
-#: Items with fewer words match too much by chance and are not searched for.
-MIN_WORDS = 8
 #: Bytes of benchmark text that go to the tasks at once; more are searched for in turns.
 BLOCK_BYTES = 16 << 20
 #: What parts words: white space and ASCII punctuation.
 BETWEEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: First and last character of scripts written without spaces (up to U+FFFF), whose characters count as words:
+#: Thai and Lao, Burmese, Khmer, Chinese and Japanese with their punctuation, compatibility and wide forms.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x312F), (0x3190, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFF9F)]
+ALONE = np.zeros(1 << 16, bool)
+for _first, _last in UNSPACED:
+    ALONE[_first : _last + 1] = True
+#: Those of them that part words instead.
+MARKS = np.array([bool(ALONE[c]) and unicodedata.category(chr(c))[0] in "PZ" for c in range(1 << 16)])
 
 
 @dataclass
@@ -42,31 +49,62 @@ class Items:
     keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
     piece_item: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
     piece_at: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    lengths: list[int] = field(default_factory=list)
+
+
+def _bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word; in scripts without spaces, of each character."""
+    starts, ends = word_bounds(data, offsets, BETWEEN)
+    n = len(data)
+    lead = np.flatnonzero(data >= 0xE0)
+    lead = lead[lead + 3 + (data[lead] >= 0xF0) <= n]
+    if not len(lead):
+        return starts, ends
+    long = data[lead] >= 0xF0
+    a, b, c = (data[lead + i].astype(np.int64) for i in range(3))
+    code = (a & 15) << 12 | (b & 63) << 6 | c & 63
+    # Of the characters with four bytes, the rarer Chinese ones have U+20000 to U+3FFFF.
+    alone = np.where(long, (a == 0xF0) & (b >= 0xA0), ALONE[code])
+    if not alone.any():
+        return starts, ends
+    first, last, cut = (np.zeros(n + 1, bool) for _ in range(3))
+    first[starts], last[ends] = True, True
+    cut[lead[alone]] = True
+    cut[lead[alone] + 3 + long[alone]] = True
+    starts, ends = np.flatnonzero(first | cut & ~last), np.flatnonzero(last | cut & ~first)
+    mark = np.zeros(n, bool)
+    mark[lead[~long & MARKS[code]]] = True
+    return starts[~mark[starts]], ends[~mark[starts]]
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
-    starts, ends = word_bounds(data, offsets, BETWEEN)
+    starts, ends = _bounds(data, offsets)
     return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def cut_items(ids: list, texts: list[str | None], error_share: float = ERROR_SHARE) -> Items:
-    """Cut each item into one piece more than its error budget, the budget being such that pieces aren't too short."""
+    """Cut each item into one piece more than its error budget, the budget being such that pieces aren't too short.
+
+    An item too short for two pieces has no budget, and one shorter than a piece is looked up whole.
+    """
     words, starts = _word_hashes(pa.array(texts, pa.string()))
     items, pieces = Items([], [], []), []
     for name, a, b in zip(ids, starts, starts[1:]):
         n = int(b - a)
-        if n < MIN_WORDS:
+        if not n:
             continue
-        budget = min(int(n * error_share), n // PIECE_WORDS - 1)
+        budget = max(0, min(int(n * error_share), n // PIECE_WORDS - 1))
+        size = min(n, PIECE_WORDS)
         own = words[a:b]
         for i in range(budget + 1):
             at = i * n // (budget + 1)
-            key = runs(own[at : at + PIECE_WORDS], np.array([0, PIECE_WORDS]), PIECE_WORDS)[0][0]
+            key = runs(own[at : at + size], np.array([0, size]), size)[0][0]
             pieces.append((key, len(items.ids), at))
         items.ids.append(name)
         items.words.append(own)
         items.budgets.append(budget)
+    items.lengths = sorted({min(len(w), PIECE_WORDS) for w in items.words})
     if pieces:
         pieces.sort()
         items.keys = np.array([p[0] for p in pieces], np.uint64)
@@ -101,9 +139,9 @@ def best_match(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def _matches(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, int, int, int]]:
     """Text, item, distance, and first and last byte of each item found in each text, at its best place."""
     data, offsets = text_bytes(texts)
-    starts, ends = word_bounds(data, offsets, BETWEEN)
+    starts, ends = _bounds(data, offsets)
     words, bounds = hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
-    keys, at = runs(words, bounds, PIECE_WORDS)
+    keys, at = map(np.concatenate, zip(*[runs(words, bounds, n) for n in items.lengths]))
     low = np.searchsorted(items.keys, keys)
     hit = np.flatnonzero(items.keys[np.minimum(low, len(items.keys) - 1)] == keys)
     owner = np.searchsorted(bounds, at[hit], "right") - 1
@@ -137,7 +175,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, error_share:
     missing) and the passage's ``start`` and ``end`` as UTF-8 bytes, one row
     for each document and item, at its best place. Case, punctuation and white
     space don't count. Null texts match nothing; rows of ``docs`` that are repeated
-    report their matches repeatedly. Items of less than ``MIN_WORDS`` words are not searched for.
+    report their matches repeatedly. Items of fewer than ``2 * PIECE_WORDS`` words must stand unchanged.
+    In scripts without spaces, each character counts as a word.
 
     Items go to the tasks in blocks of ``BLOCK_BYTES``, each searched for in
     one pass over the documents.

@@ -102,6 +102,26 @@ def test_passage_with_a_changed_word_is_found(spark):
     assert [(r["doc_id"], r["item_id"], r["distance"], r["start"]) for r in found] == [(1, 7, 1, 4)]
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    """The questions are made up for the test."""
+    items = [(1, "Who wrote Faust?"), (2, "Gravity"), (3, "日本の首都はどこにありますか。"), (4, "when did the old bridge fall"), (5, " ?")]
+    rows = [
+        (1, "asked: who WROTE Faust, and why"),
+        (2, "who wrote the Faust"),
+        (3, "gravity wins; gravity"),
+        (4, "質問:日本の首都は、どこに有りますか?東京です"),
+        (5, "When did the old bridge fall?"),
+        (6, "when did the new bridge fall"),
+        (7, "首都はどこ"),
+    ]
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["distance"]) for r in found) == [(1, 1, 0), (3, 2, 0), (4, 3, 1), (5, 4, 0)]
+    place = next((r["start"], r["end"]) for r in found if r["doc_id"] == 4)
+    assert rows[3][1].encode()[slice(*place)].decode() == "日本の首都は、どこに有りますか"
+
+
 def test_longest_rule_wins(spark):
     urls = ["http://A.example.org/es/1?x", "https://b.org/", "http://example.com/de/", "nothing", None, "http://x.net"]
     pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
