@@ -17,8 +17,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFram
     return quality.score_quality(docs, model).filter("quality_score >= 0.5").drop("quality_score")
 
 
+def _one_of_similar_texts(docs: DataFrame) -> DataFrame:
+    """As ``keep_one_of_similar``, for rows that ``doc_id`` doesn't tell apart: groups texts by their hashes."""
+    named = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = similar_sets.similar_components(docs.select(F.xxhash64("text").alias("doc_id"), "text"))
+    groups = groups.withColumnRenamed("doc_id", "text_hash").distinct()
+    rows = named.join(groups, "text_hash").withColumn("of", F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash"))
+    first = rows.filter("n_shingles > 0").groupBy("component_id").agg(F.min("of").alias("of")).select("of")
+    # Texts without words aren't copies of one another.
+    kept = first.unionByName(rows.filter("n_shingles = 0").select("of")).distinct()
+    kept = kept.select(F.col("of.doc_id").alias("kept_id"), F.col("of.text_hash").alias("kept_hash"))
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"])
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies, one without an id only if none has one.
+
+    Of repeated rows with one id and text, one stays.
+    """
+    if not docs.groupBy("doc_id").count().filter("doc_id is null or count > 1").isEmpty():
+        return _one_of_similar_texts(docs)
     groups = similar_sets.similar_components(docs)
     return docs.join(groups.filter("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
@@ -26,8 +45,11 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(table_path(source_dir, "benchmark"))
-    leaks = materialize(decontamination.find_benchmark_passages(docs, benchmark).select("doc_id").distinct(), "leaks")
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    # Whether a text holds a passage depends on the text alone, while ids may be missing or repeated.
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = decontamination.find_benchmark_passages(texts, benchmark).select(F.col("doc_id").alias("text_hash"))
+    leaks = materialize(found.distinct(), "leaks")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_hash"], "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from brandpulse.llm import decontamination, id_coder, mixing, shards, similar_sets, token_counts, token_files, url_rules
 
 WORDS = ["sun", "tree", "road", "Blue", "cat", "runs", "over", "old", "hill", "far", "way", "stone"]
@@ -166,3 +167,20 @@ def test_empty_tables(docs):
     assert similar_sets.similar_components(none).count() == 0
     assert shards.shard_documents(none, shards=4).count() == 0
     assert mixing.mix_documents(none, F.array("source"), mixing.weighted_targets).count() == 0
+
+
+def test_copies_and_leaks_go_whatever_their_ids(spark, tmp_path):
+    """Missing and repeated ids neither keep copies nor take other texts along; all texts are made up."""
+    pick = random.Random(7)
+    first, second, third = (" ".join(pick.choices(WORDS, k=60)) for _ in range(3))
+    question = "which of the nine bridges over the river was built before the great fire"
+    rows = [
+        (1, first), (None, first + " end"), (None, first), (2, second), (2, second), (2, first), (None, third),
+        (3, ""), (4, ""), (4, None), (5, f"{third[::-1]} {question}"), (None, f"so: {question}"), (5, "a note"),
+    ]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.keep_one_of_similar(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([r for i, r in enumerate(rows) if i not in (1, 2, 4, 5)], key=str)
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [tuple(r) for r in corpus_pipeline.drop_leaks(spark, table, str(tmp_path)).collect()]
+    assert sorted(clean, key=str) == sorted([r for r in rows if question not in (r[1] or "")], key=str)
