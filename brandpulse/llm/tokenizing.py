@@ -14,8 +14,9 @@ from functools import lru_cache
 
 import numpy as np
 
-#: A part ends where a space follows something that isn't white space.
-PART = re.compile(r"\s*\S+|\s+")
+#: A part ends where a space, tab or line break follows something that isn't white space. Other
+#: white space doesn't end one, because tokenizers don't all take the same characters for it.
+PART = re.compile(r"\s*\S+(?:[^\S \t\r\n]\s*\S*)*|\s+")
 #: Parts that a worker process remembers, and the longest that it does.
 MAX_PARTS = 600_000
 MAX_PART_LENGTH = 64

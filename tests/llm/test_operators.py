@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from brandpulse.llm import decontamination, id_coder, mixing, shards, similar_sets, token_counts, token_files, url_rules
+from brandpulse.llm import decontamination, id_coder, mixing, shards, similar_sets, token_counts, token_files, tokenizing, url_rules
 
 WORDS = ["sun", "tree", "road", "Blue", "cat", "runs", "over", "old", "hill", "far", "way", "stone"]
 
@@ -94,6 +94,18 @@ def test_tokens_match_the_library(spark, docs, tmp_path):
     assert {r["doc_id"]: r["ids"] for r in stored} == {i: [*x, 1] for i, x in expected.items()}
 
 
+def test_parts_give_the_ids_of_the_whole_text():
+    """Also around characters that only some take for white space."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as f:
+        coder = tokenizing.TextEncoder(f.read())
+    assert coder.by_parts
+    spaces = ["\x1c", "\x1f", "\x85", "\xa0", "\u2003", "\u3000", "\x0b", " ", "  ", "\t", "\n"]
+    texts = [f"!{a}{b}?{b} go{a}" for a in spaces for b in spaces] + ["!\x1c?"]
+    whole = coder._whole(texts)
+    assert [e.tolist() for e in coder.encode(texts)] == [e.tolist() for e in whole]
+    assert coder.count(texts) == [len(e) for e in whole]
+
+
 def test_passage_with_a_changed_word_is_found(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(1, "so, One two three FOUR five six seven eight nine zehn eleven twelve!"), (2, "one two three four"), (3, None)]
