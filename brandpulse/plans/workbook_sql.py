@@ -330,7 +330,7 @@ where dataset_id not in (select dataset_id from ({VALIDATION_RULES}) v)
 """
 
 # The workbook reports are the table reports over the valid workbooks' tidy rows.
-_AS_TABLES = (
+AS_TABLES = (
     "with brand_penetration as ("
     + f"select * from ({LOAD_PENETRATION}) p where dataset_id in ({_VALID})"
     + "), brand_drivers as ("
@@ -338,9 +338,9 @@ _AS_TABLES = (
     + ") "
 )
 
-WORKBOOK_PRIORITY_REPORT = _AS_TABLES + f"select * from ({table_sql.TABLE_PRIORITY_REPORT}) q"
+WORKBOOK_PRIORITY_REPORT = AS_TABLES + f"select * from ({table_sql.TABLE_PRIORITY_REPORT}) q"
 
-WORKBOOK_RISK_REPORT = _AS_TABLES + f"select * from ({table_sql.TABLE_RISK_REPORT}) q"
+WORKBOOK_RISK_REPORT = AS_TABLES + f"select * from ({table_sql.TABLE_RISK_REPORT}) q"
 
 _PEN_COLS = (
     "dataset_id, row_id, people, currency, total_panel, total_outlets, category, brand_owner, brand, "
@@ -352,7 +352,7 @@ REQUEST_RESOLUTION = table_sql.resolved_requests(
     f"union all select {_PEN_COLS} from ({LOAD_PENETRATION}) b"
 )
 
-BATCH_BRAND_REPORTS = _AS_TABLES + f"""
+BATCH_BRAND_REPORTS = AS_TABLES + f"""
 select c.dataset_id,
   case when c.dataset_id in (select dataset_id from ({_VALID}) v) then 'ok' else 'held_back' end as status,
   coalesce(p.n, 0)::bigint as priority_rows, coalesce(r.n, 0)::bigint as risk_rows

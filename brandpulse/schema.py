@@ -135,6 +135,20 @@ SHEET_CELLS = _struct(
     ]
 )
 
+# Cells of workbook versions that a later upload replaced.
+EARLIER_SHEET_CELLS = _struct(
+    [
+        ("dataset_id", S),
+        ("digest", S),
+        ("sheet", S),
+        ("sheet_idx", I),
+        ("row_idx", L),
+        ("col_idx", I),
+        ("text", S),
+        ("number", D),
+    ]
+)
+
 SHEET_CATALOG = _struct(
     [("dataset_id", S), ("sheet_idx", I), ("sheet", S), ("error", S)]
 )
@@ -166,11 +180,22 @@ INGEST_LOG = _struct(
     [("dataset_id", S), ("digest", S), ("ingested_at", TS), ("status", S)]
 )
 
+# What the stream of current reports writes, one version of a workbook being (dataset_id, digest).
+PROCESSED_UPLOADS = _struct([("dataset_id", S), ("digest", S), ("uploaded_at", TS), ("upload_id", L)])
+VERSION_VIOLATIONS = _struct([("dataset_id", S), ("digest", S), ("rule", S), ("detail", S)])
+VERSION_REPORTS = _struct(
+    [("dataset_id", S), ("digest", S), ("report", S), ("position", L)]
+    + [(c, S) for c in ("currency", "category", "brand_owner", "brand", "country")]
+    + [(c, D) for c in (*PEN_MEASURES, "value_change_52", "value_change_26")]
+    + [("risk", S)]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "brand_penetration": BRAND_PENETRATION,
     "brand_drivers": BRAND_DRIVERS,
     "owner_requests": OWNER_REQUESTS,
     "sheet_cells": SHEET_CELLS,
+    "earlier_sheet_cells": EARLIER_SHEET_CELLS,
     "sheet_catalog": SHEET_CATALOG,
     "workbook_files": WORKBOOK_FILES,
     "workbook_uploads": WORKBOOK_UPLOADS,

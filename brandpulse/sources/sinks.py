@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brandpulse.session import new_run_id, output_root, shared_dir
 
@@ -30,11 +31,15 @@ def write_table(
     """Write ``df`` as Parquet to a new folder and return the table read back.
 
     The read uses the written schema, so partition values such as dataset
-    ids come back as strings exactly, in the original column order.
+    ids come back as strings exactly, in the original column order. Rows of a
+    partitioned table are brought together first, so that a partition has few files;
+    adaptive execution splits large partitions over several tasks.
     """
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = df.hint("rebalance", *[F.col(c) for c in partition_by]).write.partitionBy(*partition_by)
+    else:
+        writer = df.write
+    writer = writer.mode("errorifexists")
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 

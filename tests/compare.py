@@ -12,6 +12,7 @@ TABLES = [
     "brand_drivers",
     "owner_requests",
     "sheet_cells",
+    "earlier_sheet_cells",
     "sheet_catalog",
     "workbook_files",
     "workbook_uploads",
