@@ -28,24 +28,19 @@ def _escaped(name: str, times: int) -> str:
 
 def default_owner(
     pen: DataFrame,
-    preferred: str = s.DEFAULT_PREFERRED_OWNER,
+    preferred: str | None = s.DEFAULT_PREFERRED_OWNER,
     current: str | None = None,
 ) -> DataFrame:
     """Each dataset's default owner for the risk report, and why it was chosen.
 
     In order: ``current`` if it is an owner, ``preferred``, ``preferred`` with
     every '&' written '&amp;', then '&amp;amp;', else the first owner in
-    code-point order. One aggregation with map-side partial results.
+    code-point order. Names that are None are skipped. One aggregation with map-side partial results.
     """
     o = F.col("brand_owner")
     rank = F.lit(4)
-    for i, name in reversed(
-        list(
-            enumerate(
-                [current, preferred, _escaped(preferred, 1), _escaped(preferred, 2)]
-            )
-        )
-    ):
+    names = [current, *(preferred and _escaped(preferred, times) for times in range(3))]
+    for i, name in reversed(list(enumerate(names))):
         if name is not None:
             rank = F.when(o == F.lit(name), F.lit(i)).otherwise(rank)
     best = (
@@ -75,7 +70,7 @@ def owner_variants(pen: DataFrame) -> DataFrame:
 def resolve_requests(
     requests: DataFrame,
     pen: DataFrame,
-    preferred: str = s.DEFAULT_PREFERRED_OWNER,
+    preferred: str | None = s.DEFAULT_PREFERRED_OWNER,
 ) -> DataFrame:
     """Resolve each request to its status, owner and thresholds.
 

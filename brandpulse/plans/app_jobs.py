@@ -14,7 +14,7 @@ from brandpulse.operators.ordering import top_n_within
 from brandpulse.plans.workbook_jobs import Workbooks, priority_report_of
 from brandpulse.sources.sinks import run_folder, write_table
 from brandpulse.sources.tables import read_table
-from brandpulse.sources.workbook_files import decode_catalog, decode_cells
+from brandpulse.sources.workbook_files import decode_catalog, decode_workbooks
 
 RULE_ORDER = [
     "unreadable",
@@ -29,7 +29,7 @@ RULE_ORDER = [
 def scan_workbooks(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Decode every workbook file into one row per non-empty cell and write the cells table."""
     files = read_table(spark, source_dir, "workbook_files")
-    cells = decode_cells(files)
+    _, cells = decode_workbooks(files)
     return write_table(cells, run_folder(cells, "sheet_cells", out_dir))
 
 
@@ -52,8 +52,7 @@ def workbook_app_run(
     preview of each; returns one outcome row per file.
     """
     files = read_table(spark, source_dir, "workbook_files")
-    catalog = write_table(decode_catalog(files), run_folder(files, "app_sheets", out_dir))
-    cells = write_table(decode_cells(files), run_folder(files, "app_cells", out_dir))
+    catalog, cells = decode_workbooks(files)
     w = Workbooks(catalog, cells)
     roles = wb.sheet_roles(catalog)
     violations = w.violations.select("dataset_id", F.col("rule").alias("status"))

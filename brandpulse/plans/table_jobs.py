@@ -20,8 +20,10 @@ from brandpulse.operators import owners as own
 from brandpulse.operators import penetration as pen
 from brandpulse.operators import portfolio, profile
 from brandpulse.operators.ordering import with_positions
+from brandpulse.operators.wide import tidy_from_measures
 from brandpulse.sources.sinks import run_folder, write_table
 from brandpulse.sources.tables import read_table
+from brandpulse.sources.wide_tables import read_wide_rows
 
 # ---------------------------------------------------------------- inputs
 
@@ -83,6 +85,14 @@ def ingest_driver_table(
     return write_table(normalised, run_folder(normalised, "drivers_clean", out_dir))
 
 
+def load_wide_penetration(spark: SparkSession, folder: str) -> DataFrame:
+    """Tidy rows of all penetration tables below ``folder`` that were delivered flat and wide.
+
+    Each table brings its own countries; see :mod:`brandpulse.sources.wide_tables` for the files.
+    """
+    return tidy_from_measures(read_wide_rows(spark, folder))
+
+
 # ---------------------------------------------------------------- opportunities
 
 
@@ -263,19 +273,14 @@ def table_risk_report(
     return requested_risks(usable, _resolved_requests(spark, source_dir, usable, preferred))
 
 
-def priority_per_request(
-    spark: SparkSession,
-    source_dir: str,
-    preferred: str = s.DEFAULT_PREFERRED_OWNER,
-) -> DataFrame:
-    """The priority report of each runnable request, with that request's thresholds.
+def requested_priorities(usable: DataFrame, drivers: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The priority report of each runnable request, with the request's own thresholds.
 
-    Being accelerating and the driver match do not depend on thresholds, so
-    drivers are attached once to the accelerating rows before those rows
-    are paired with the requests of their dataset.
+    Requests that ask for one dataset with equal thresholds share one report: it is built and ranked once
+    and copied to them at the end. Being accelerating and the driver match do not depend
+    on thresholds, so drivers are attached before that.
     """
-    usable = usable_penetration(spark, source_dir)
-    resolved = _resolved_requests(spark, source_dir, usable, preferred)
+    setting = ["dataset_id", "_t", "_g"]
     ok = resolved.filter(F.col("status") == "ok").select(
         "request_id",
         "dataset_id",
@@ -283,19 +288,28 @@ def priority_per_request(
         F.col("growing_threshold").alias("_g"),
     )
     candidates = pen.score_opportunities(usable.filter(rules.accelerating()))
-    with_drivers = drv.attach_drivers(candidates, ingested_drivers(spark, source_dir))
-    paired = with_drivers.join(ok, "dataset_id", "inner")
-    t = rules.tangible(F.col("_t"))
-    g = rules.growing(F.col("_g"))
+    with_drivers = drv.attach_drivers(candidates, drivers)
     top = (
-        paired.withColumn("tangible", t)
-        .withColumn("growing", g)
-        .withColumn("top_opportunity", t & g & F.col("accelerating"))
+        with_drivers.join(ok.select(*setting).distinct(), "dataset_id", "inner")
+        .withColumn("tangible", rules.tangible(F.col("_t")))
+        .withColumn("growing", rules.growing(F.col("_g")))
+        .withColumn("top_opportunity", F.col("tangible") & F.col("growing") & F.col("accelerating"))
         .filter(F.col("top_opportunity"))
-        .select("request_id", *s.WITH_DRIVERS_COLS)
+        .select("_t", "_g", *s.WITH_DRIVERS_COLS)
     )
-    ranked = with_positions(drv.add_contributions(top), ["request_id"], drv.priority_order())
-    return ranked.select("request_id", *s.PRIORITY_REPORT_COLS)
+    ranked = with_positions(drv.add_contributions(top), setting, drv.priority_order())
+    return ranked.join(ok, setting).select("request_id", *s.PRIORITY_REPORT_COLS)
+
+
+def priority_per_request(
+    spark: SparkSession,
+    source_dir: str,
+    preferred: str = s.DEFAULT_PREFERRED_OWNER,
+) -> DataFrame:
+    """The priority report of each runnable request against the delivered tables, with that request's thresholds."""
+    usable = usable_penetration(spark, source_dir)
+    resolved = _resolved_requests(spark, source_dir, usable, preferred)
+    return requested_priorities(usable, ingested_drivers(spark, source_dir), resolved)
 
 
 def request_resolution_tables(
