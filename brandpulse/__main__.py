@@ -18,14 +18,28 @@ from pyspark.sql import SparkSession
 from brandpulse.plans import (
     app_jobs,
     delivery_jobs,
+    history_jobs,
+    request_jobs,
     table_jobs,
     upload_jobs,
     version_jobs,
     workbook_jobs,
 )
+from brandpulse.streaming import current_reports
 from brandpulse.streaming import jobs as stream_jobs
 
-MODULES = [table_jobs, workbook_jobs, upload_jobs, app_jobs, delivery_jobs, version_jobs, stream_jobs]
+MODULES = [
+    table_jobs,
+    workbook_jobs,
+    upload_jobs,
+    app_jobs,
+    delivery_jobs,
+    request_jobs,
+    history_jobs,
+    version_jobs,
+    stream_jobs,
+    current_reports,
+]
 
 
 def available_jobs() -> dict:

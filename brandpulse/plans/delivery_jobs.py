@@ -13,23 +13,13 @@ from brandpulse.operators import penetration as pen
 from brandpulse.operators import uploads as up
 from brandpulse.plans import table_jobs
 from brandpulse.plans.workbook_jobs import Workbooks, batch_report_counts
+from brandpulse.session import qualified
 from brandpulse.sources import xlsx
-from brandpulse.sources.report_files import dataset_folder, report_writer, safe_name
-from brandpulse.sources.sinks import run_folder, write_table
+from brandpulse.sources.report_files import dataset_folder, safe_name, write_reports
+from brandpulse.sources.sinks import materialize, run_folder, write_table
 from brandpulse.sources.tables import read_table
 from brandpulse.streaming.tables import VersionedTable
 
-MANIFEST = T.StructType(
-    [
-        T.StructField("dataset_id", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("request_id", T.LongType()),
-        T.StructField("owner", T.StringType()),
-        T.StructField("rows", T.LongType()),
-        T.StructField("path", T.StringType()),
-    ]
-)
-
 PRIORITY_FILE_COLS = [c for c in s.PRIORITY_REPORT_COLS if c not in ("dataset_id", "position")]
 RISK_FILE_COLS = [
     "currency",
@@ -42,67 +32,39 @@ RISK_FILE_COLS = [
 ]
 
 
-def _within_limit(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of reports no longer than the format allows (counted before anything is gathered)."""
-    fits = (
-        df.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") <= xlsx.MAX_ROWS - 1)
-        .select(*keys)
-    )
-    return df.join(fits, keys, "left_semi")
-
-
-def export_reports(priority: DataFrame, risks: DataFrame, names: DataFrame, folder: str) -> DataFrame:
-    """Write one ``.xlsx`` per dataset (priority) and per request (risks); return the manifest.
+def export_reports(
+    priority: DataFrame, risks: DataFrame, names: DataFrame, folder: str, max_rows: int = xlsx.MAX_ROWS - 1
+) -> DataFrame:
+    """Write one ``.xlsx`` per dataset (priority) and per request (risks); lazily returns the manifest.
 
     ``names`` gives each dataset the owner its priority file is named after.
     Files carry the report's display labels, 'Yes'/'No' flags, blanks for
     missing values and 'inf'/'-inf' for infinite shares, rows in report order.
+    A report of more than ``max_rows`` rows is refused: its manifest row has no ``path``.
     """
-    labels = [s.PRIORITY_LABELS[c] for c in PRIORITY_FILE_COLS]
-    write_priority = report_writer(
-        "Priority Brands",
-        PRIORITY_FILE_COLS,
-        lambda first: labels,
-        ["position"],
-        lambda first: f"{folder}/priority/{dataset_folder(first['dataset_id'])}/"
-        f"{safe_name(first['_name'])}_priority_brands.xlsx",
-        lambda first, n, path: {
-            "dataset_id": first["dataset_id"],
-            "kind": "priority",
-            "request_id": None,
-            "owner": None,
-            "rows": n,
-            "path": path,
-        },
-    )
-    risk_labels = [s.PRIORITY_LABELS[c] for c in RISK_FILE_COLS]
-    write_risks = report_writer(
-        "Risks",
-        [*RISK_FILE_COLS, "risk"],
-        lambda first: [*risk_labels, f"{first['owner']} risk"],
-        ["row_id", "country"],
-        lambda first: f"{folder}/risks/{dataset_folder(first['dataset_id'])}/"
-        f"{int(first['request_id'])}/{safe_name(first['owner'])}_risks.xlsx",
-        lambda first, n, path: {
-            "dataset_id": first["dataset_id"],
-            "kind": "risks",
-            "request_id": int(first["request_id"]),
-            "owner": first["owner"],
-            "rows": n,
-            "path": path,
-        },
-    )
-    p = _within_limit(priority, ["dataset_id"]).join(
-        names.select("dataset_id", F.col("owner").alias("_name")), "dataset_id", "left"
-    )
-    r = _within_limit(risks, ["request_id"])
-    return (
-        p.groupBy("dataset_id")
-        .applyInPandas(write_priority, MANIFEST)
-        .unionByName(r.groupBy("request_id").applyInPandas(write_risks, MANIFEST))
+    named = priority.join(names.select("dataset_id", F.col("owner").alias("_name")), "dataset_id", "left").select(
+        "*", F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("string").alias("owner")
     )
+    risk_labels = {c: s.PRIORITY_LABELS[c] for c in RISK_FILE_COLS} | {"risk": "{owner} risk"}
+    kinds = [
+        ("priority", named, [safe_name(F.col("_name"))], "Priority Brands", "_priority_brands.xlsx",
+         {c: s.PRIORITY_LABELS[c] for c in PRIORITY_FILE_COLS}, ["position"]),
+        ("risks", risks, [F.col("request_id"), F.lit("/"), safe_name(F.col("owner"))], "Risks", "_risks.xlsx",
+         risk_labels, ["row_id", "country"]),
+    ]
+    manifests = []
+    for kind, report, name, sheet, ending, labels, order in kinds:
+        place = F.concat(F.lit(f"{folder}/{kind}/"), dataset_folder(F.col("dataset_id")), F.lit("/"), *name, F.lit(ending))
+        rows = materialize(report.withColumn("path", place), f"{kind}-report-rows")
+        lengths = rows.groupBy("dataset_id", "request_id", "owner", "path").agg(F.count(F.lit(1)).alias("rows"))
+        refused = lengths.filter(F.col("rows") > max_rows).select("path")
+        written = write_reports(rows.join(refused, "path", "left_anti"), sheet, labels, order)
+        # Joined to the lengths last, so a manifest row has a path only if its file was written.
+        found = lengths.join(written.withColumnRenamed("path", "_written"), F.col("path") == F.col("_written"), "left")
+        manifests.append(
+            found.select("dataset_id", F.lit(kind).alias("kind"), "request_id", "owner", "rows", F.col("_written").alias("path"))
+        )
+    return manifests[0].unionByName(manifests[1])
 
 
 def report_export(
@@ -110,10 +72,12 @@ def report_export(
     source_dir: str,
     preferred: str = s.DEFAULT_PREFERRED_OWNER,
     out_dir: str | None = None,
+    max_rows: int = xlsx.MAX_ROWS - 1,
 ) -> DataFrame:
     """Write each dataset's priority report and each request's risk report as files.
 
-    Returns the manifest (one row per written report), itself written as a table.
+    Returns one row per written report. The manifest, a table beside the files, also has the refused ones: those of
+    more than ``max_rows`` rows, by default what the format can hold, with their length and no path.
     """
     usable = table_jobs.usable_penetration(spark, source_dir)
     priority = drv.priority_report(
@@ -121,9 +85,9 @@ def report_export(
     )
     requests = read_table(spark, source_dir, "owner_requests")
     risks = table_jobs.requested_risks(usable, own.resolve_requests(requests, usable, preferred))
-    folder = run_folder(usable, "report_files", out_dir)
-    manifest = export_reports(priority, risks, own.default_owner(usable, preferred), folder)
-    written = write_table(manifest, f"{folder}/_manifest")
+    folder = qualified(spark, run_folder(usable, "report_files", out_dir))
+    manifest = export_reports(priority, risks, own.default_owner(usable, preferred), folder, max_rows)
+    written = write_table(manifest, f"{folder}/_manifest").filter("path is not null")
     return written.select("dataset_id", "kind", "request_id", "owner", "rows")
 
 

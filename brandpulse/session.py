@@ -34,6 +34,12 @@ def output_root(spark: SparkSession, out_dir: str | None = None) -> str:
     return f"{shared_dir(spark)}/brandpulse-tables"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the file system that Spark finds it in, so that other readers find it there too."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(place).toString()
+
+
 def new_run_id() -> str:
     """A fresh name for one run's output, so a run never overwrites another's files."""
     return uuid.uuid4().hex[:16]

@@ -9,6 +9,7 @@ from brandpulse import schema as s
 from brandpulse.plans import delivery_jobs as dj
 from brandpulse.plans import table_jobs as tj
 from brandpulse.sources import xlsx
+from brandpulse.sources.report_files import write_reports
 
 
 def _local(path: str) -> str:
@@ -42,6 +43,37 @@ def test_exported_files_read_back_as_the_reports(spark, data_root, tmp_path):
             assert labels <= {s.GROWTH_DECELERATION, s.DECLINE_ACCELERATION}
 
 
+def test_too_long_reports_are_refused_with_their_length(spark, data_root, tmp_path):
+    src, out = f"{data_root}/sf0.001", str(tmp_path / "out")
+    whole = {(r.kind, r.dataset_id, r.request_id): r.rows for r in dj.report_export(spark, src, out_dir=str(tmp_path / "all")).collect()}
+    limit = sorted(whole.values())[len(whole) // 2]
+    found = dj.report_export(spark, src, out_dir=out, max_rows=limit).collect()
+    assert {(r.kind, r.dataset_id, r.request_id): r.rows for r in found} == {k: n for k, n in whole.items() if n <= limit}
+    manifest = spark.read.parquet(f"{out}/report_files/*/_manifest").collect()
+    assert {(r.kind, r.dataset_id, r.request_id): r.rows for r in manifest if r.path is None} == {
+        k: n for k, n in whole.items() if n > limit
+    }
+    files = [p for p in (tmp_path / "out").rglob("*.xlsx")]
+    assert len(files) == len(found) < len(whole)
+
+
+def test_rows_reach_a_file_in_order_over_many_batches(spark, tmp_path):
+    """Made-up rows of three reports in one task, one with a control character that the format can't hold."""
+    rows = spark.range(0, 30_000, 1, 5).selectExpr(
+        f"concat('file:{tmp_path}/', id % 3, '/report.xlsx') as path", "'A & {B}' as owner", "id", "concat('<', char(1), id, '>') as name"
+    )
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "700")
+    try:
+        written = write_reports(rows.coalesce(1), "Data", {"id": "number", "name": "{owner} name"}, ["id"]).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.path, r.written) for r in written) == [(f"file:{tmp_path}/{i}/report.xlsx", 10_000) for i in range(3)]
+    cells = [c[4] for c in xlsx.iter_cells((tmp_path / "1" / "report.xlsx").read_bytes())]
+    assert cells[:2] == ["number", "A & {B} name"]
+    assert cells[2:] == [text for i in range(1, 30_000, 3) for text in (str(i), f"<{i}>")]
+    assert sorted(p.name for p in (tmp_path / "1").iterdir() if not p.name.endswith(".crc")) == ["report.xlsx"]
+
+
 def test_written_workbook_keeps_blanks_and_infinities():
     # Values made up for the test: a missing share and signed infinities.
     payload = xlsx.write_workbook("Priority Brands", ["a", "b", "c"], [[None, math.inf, -math.inf], [1.25, "x", True]])
