@@ -4,7 +4,8 @@ A document's set holds its distinct runs of five words. If two sets have a
 Jaccard similarity of at least t, then in any fixed order of all tokens their
 first n - ceil(t n) + 1 tokens share one. This holds for every order at once, so
 a pair is a candidate only if it passes the filter under each of several orders,
-and only candidates are verified. Common tokens come last in every order.
+and only candidates are verified. Every order takes rare tokens first, so that a
+passage which many documents share links only those that hold little else.
 
 Before the other orders are tried, bitmaps of the sets bound how much two sets
 can overlap: a short one drops most pairs that share a token by chance, and one
@@ -34,11 +35,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Factors that define the token orders.
 ORDERS = (1, 0x5851F42D4C957F2D, 0x14057B7EF767814F)
-#: The tokens that most documents have come last in each order; so many at most.
-COMMON_TOKENS = 500_000
-#: Tokens that are counted at once in a task, and the least count there that is passed on.
-COUNTED_TOKENS = 4_000_000
-LEAST_COUNT = 3
+#: Cells over which tokens are spread to count how many documents have them.
+CELLS = 1 << 22
+_TO_CELL = np.uint64(TOKEN_BITS - 22)
+_BLOCK = 1 << 16
 #: 64-bit numbers of each set's short bitmap.
 SKETCH = 8
 #: Most tokens of a set for each length of its fitted bitmap, which has 1, 4, 16, ... 64-bit numbers.
@@ -82,41 +82,67 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens that several documents of a task have, with their number."""
-    held, size = [], 0
-
-    def counted() -> pa.RecordBatch:
-        tokens, times = np.unique(np.concatenate(held), return_counts=True)
-        often = times >= LEAST_COUNT
-        return pa.RecordBatch.from_arrays([pa.array(tokens[often]), pa.array(times[often])], ["token", "times"])
-
+    """How many documents of a task have a token of each cell, at most 255, in blocks of cells."""
+    counts, held, size = np.zeros(CELLS, np.int64), [], 0
     for batch in batches:
         for start, end in slices(batch["text"]):
             tokens, _ = shingle_sets(batch["text"].slice(start, end - start), SHINGLE_WORDS)
-            held.append(tokens.view(np.int64))
+            held.append((tokens >> _TO_CELL).astype(np.int32))
             size += len(tokens)
-            if size >= COUNTED_TOKENS:
-                yield counted()
+            if size >= CELLS:
+                counts += np.bincount(np.concatenate(held), minlength=CELLS)
                 held, size = [], 0
-    if size:
-        yield counted()
+    if held:
+        counts += np.bincount(np.concatenate(held), minlength=CELLS)
+    if counts.any():
+        blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, _BLOCK)
+        yield pa.RecordBatch.from_pydict({"block": np.arange(len(blocks), dtype=np.int32), "counts": [b.tobytes() for b in blocks]})
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each block, one task's at a time."""
+    sums = {}
+    for batch in batches:
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
+            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(sums, pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["block", "counts"]
+    )
+
+
+def frequency_classes(counts: np.ndarray) -> np.ndarray:
+    """Classes from 0 (no more documents than the average cell) to 31, growing with the logarithm of what lies beyond the average.
+
+    Where many tokens share a cell, its count is the sum of all. The excess is therefore
+    measured by how much such sums vary: tokens of one document stay in the lowest classes.
+    """
+    mean = counts.mean()
+    excess = np.maximum(counts - mean, 0) / np.sqrt(mean + 1)
+    return np.minimum(np.ceil(2 * np.log2(1 + excess)), 31).astype(np.uint8)
+
+
+def _token_classes(docs: DataFrame) -> np.ndarray:
+    """The frequency class of each cell over all documents; the table has one size for any input."""
+    local = docs.select("text").mapInArrow(_local_counts, "block int, counts binary")
+    counts = np.zeros((CELLS // _BLOCK, _BLOCK), np.int64)
+    for row in local.repartition("block").mapInArrow(_sum_counts, "block int, counts binary").toLocalIterator():
+        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    return frequency_classes(counts.ravel())
 
 
 def prefix_tokens(
-    tokens: np.ndarray, starts: np.ndarray, order: int, common: np.ndarray, percent: int = PERCENT
+    tokens: np.ndarray, starts: np.ndarray, order: int, classes: np.ndarray, percent: int = PERCENT
 ) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of each set's prefix in the given order, and the index of their set.
 
-    An order sorts tokens by their product with an odd number, which can be
-    undone. ``common`` holds the common tokens, sorted; they follow all others.
+    An order sorts tokens by the frequency class of their cell, then by their product with an odd
+    number, which can be undone. There may be up to 4096 sets.
     """
     sizes = np.diff(starts)
     owner = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
     factor, mask = ORDERS[order], np.uint64((1 << TOKEN_BITS) - 1)
-    placed = (owner << np.uint64(TOKEN_BITS + 1)) | (tokens * np.uint64(factor) & mask)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-        placed |= (common[at] == tokens).astype(np.uint64) << np.uint64(TOKEN_BITS)
+    placed = owner << np.uint64(TOKEN_BITS + 5) | classes[tokens >> _TO_CELL].astype(np.uint64) << np.uint64(TOKEN_BITS)
+    placed |= tokens * np.uint64(factor) & mask
     placed.sort()
     length = np.where(sizes > 0, sizes + (-percent * sizes) // 100 + 1, 0)
     chosen = np.arange(len(tokens)) - np.repeat(starts[:-1], sizes) < np.repeat(length, sizes)
@@ -178,7 +204,7 @@ def _of_paired(docs: DataFrame, pairs: DataFrame, lists, columns: str, stage) ->
     return stage(found.mapInArrow(make, f"doc {id_type}, n long, {columns}"), "paired-sets")
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, common, percent: int) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, classes, percent: int) -> DataFrame:
     """Of the pairs ``a``, ``b``, keep those that pass the fitted bitmaps and the filters of the other orders, and are similar.
 
     Whole sets are only made of documents whose pairs pass all filters.
@@ -187,7 +213,7 @@ def _verify(pairs: DataFrame, docs: DataFrame, common, percent: int) -> DataFram
     def filters(tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield set_sketches(tokens, starts, 4 ** np.searchsorted(FITTED, np.diff(starts)))
         for order in range(1, len(ORDERS)):
-            chosen, owner = prefix_tokens(tokens, starts, order, common.value, percent)
+            chosen, owner = prefix_tokens(tokens, starts, order, classes.value, percent)
             # Half of a token's bits do for a filter: equal tokens stay equal.
             yield np.searchsorted(owner, np.arange(len(starts))), chosen.astype(np.int32)
 
@@ -252,25 +278,6 @@ def _pairs_between(shared: DataFrame, sketches: DataFrame, percent: int) -> Data
     )
 
 
-def _common_tokens(docs: DataFrame) -> np.ndarray:
-    """Up to ``COMMON_TOKENS`` tokens that the most documents have, sorted."""
-    counts = materialize(
-        docs.select("text")
-        .mapInArrow(_local_counts, "token long, times long")
-        .groupBy("token")
-        .agg(F.sum("times").alias("times")),
-        "token-counts",
-    )
-    least, kept = 1 << 62, 0
-    for r in counts.groupBy(F.floor(F.log2("times") * 4).alias("class")).count().orderBy(F.desc("class")).collect():
-        kept += r["count"]
-        if kept > COMMON_TOKENS:
-            break
-        least = r["class"]
-    found = counts.filter(F.floor(F.log2("times") * 4) >= least).select("token").toArrow()
-    return np.sort(found["token"].to_numpy()).view(np.uint64)
-
-
 def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group documents that are linked by a Jaccard similarity of at least ``percent`` per cent.
 
@@ -295,14 +302,14 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         rows.filter("n > 0").groupBy(*key).agg(F.min("doc_id").alias("doc"), F.first("sketch").alias("sketch")),
         "shingle-classes",
     )
-    common = spark.sparkContext.broadcast(_common_tokens(docs))
+    token_classes = spark.sparkContext.broadcast(_token_classes(docs))
 
     def first_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
                 tokens, starts = shingle_sets(batch["text"].slice(start, end - start), SHINGLE_WORDS)
                 digests = text_sums(mix(tokens + np.uint64(1)), starts).view(np.int64)
-                chosen, owner = prefix_tokens(tokens, starts, 0, common.value, percent)
+                chosen, owner = prefix_tokens(tokens, starts, 0, token_classes.value, percent)
                 # Of equal sets one is enough, so a text with very many copies doesn't flood its tokens.
                 once = np.zeros(len(digests), bool)
                 once[np.unique(digests, return_index=True)[1]] = True
@@ -329,7 +336,7 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         pairs = _pairs_between(shared, sketches, percent) if last else _hub_pairs(shared, sketches, percent, turn)
         pairs = materialize(pairs, "candidates")
         if not pairs.isEmpty():
-            links = _verify(pairs, docs, common, percent).unionByName(roots.toDF("a", "b"))
+            links = _verify(pairs, docs, token_classes, percent).unionByName(roots.toDF("a", "b"))
             roots = connected_components(links)
         if not last:
             shared = materialize(_apart(shared, roots), "tokens-apart")

@@ -6,11 +6,13 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from brandpulse.llm import decontamination, id_coder, mixing, shards, similar_sets, token_counts, token_files, tokenizing, url_rules
+from brandpulse.llm.words import shingle_sets
 
 WORDS = ["sun", "tree", "road", "Blue", "cat", "runs", "over", "old", "hill", "far", "way", "stone"]
 
@@ -58,6 +60,22 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert {r["doc_id"] for r in found if r["component_id"] == 0} == reached
 
 
+def test_a_shared_passage_links_no_other_texts(spark):
+    """Texts that differ but for a passage of a fifth of their length yield no pairs of it, though hundreds hold it."""
+    pick = random.Random(7)
+    passage = " ".join(f"p{i}" for i in range(40))
+    rows = [(i, " ".join([*(f"{pick.random()}" for _ in range(100)), passage, *(f"{pick.random()}" for _ in range(60))])) for i in range(400)]
+    rows += [(1000 + i, text + " end") for i, text in rows[:20]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = similar_sets._token_classes(docs)
+    tokens, starts = shingle_sets(pa.array([text for _, text in rows]))
+    for order in range(len(similar_sets.ORDERS)):
+        chosen, owner = similar_sets.prefix_tokens(tokens, starts, order, classes)
+        assert max(np.unique(chosen, return_counts=True)[1]) <= 2
+    found = {r["doc_id"]: r["component_id"] for r in similar_sets.similar_components(docs).collect()}
+    assert found == {i: i % 1000 for i, _ in rows}
+
+
 def test_tree_splits_at_weighted_medians(spark):
     """Shards weigh nearly the same, also where most rows share one value."""
     rows = [(i, 1 + i % 3, i * 37 % shards.TIE_BINS, 0.0 if i % 4 else float(i), 1.0) for i in range(4000)]
