@@ -30,6 +30,8 @@ ROUNDS = 2
 PIECE_BYTES = 8
 #: Longer runs of letters are scored in parts of this length, which keeps probabilities above 0.
 WORD_BYTES = 40
+SCALE = 10
+_UNIT = float(1 << 24)
 SLICE_BYTES = 1 << 23
 #: What parts words: ASCII characters other than letters.
 NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
@@ -63,15 +65,23 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, starts[first], (ends - starts)[first], index, np.searchsorted(starts, offsets)
 
 
+def _scaled(pieces: np.ndarray, chances: np.ndarray) -> np.ndarray:
+    """Probabilities times ``2 ** SCALE`` for each byte of the piece."""
+    size = np.searchsorted(1 << np.arange(0, 64, 8, dtype=np.uint64), pieces, "right")
+    return np.ldexp(chances, SCALE * np.append(size, 0)[:, None])
+
+
 def _segment(letters: np.ndarray, pieces: np.ndarray, chances: np.ndarray, weights: np.ndarray | None = None):
     """Probability of each word in each language, summed over all segmentations.
 
     ``letters`` has a row of bytes for each word, all of one length, with a
     space before; ``chances`` a row for each piece and one of zeros. With
     ``weights`` (times each word occurs in each language), returns how often
-    each piece is expected in each language instead.
+    each piece is expected in each language instead. Probabilities are
+    ``2 ** (SCALE * length)`` times too large, which keeps those of rare words above 0.
     """
     n, length = letters.shape
+    chances = _scaled(pieces, chances)
     forward = np.zeros((length + 1, n, chances.shape[1]))
     forward[0] = 1
     found = {}
@@ -125,8 +135,10 @@ def text_scores(texts: pa.Array, pieces: np.ndarray, chances: np.ndarray) -> np.
     data, starts, lengths, index, bounds = _words(texts)
     scores = np.zeros((len(starts), chances.shape[1]))
     for rows, letters in _by_length(data, starts, lengths):
-        scores[rows] = np.log(_segment(letters, pieces, chances))
-    return np.stack([text_sums(scores[index, k], bounds) for k in range(chances.shape[1])], axis=1)
+        scores[rows] = np.log(_segment(letters, pieces, chances)) - letters.shape[1] * SCALE * np.log(2)
+    # Whole numbers add up to the same sum whatever stands before, so a text's score depends on it alone.
+    whole = np.rint(scores * _UNIT).astype(np.int64)
+    return np.stack([text_sums(whole[index, k], bounds) for k in range(chances.shape[1])], axis=1) / _UNIT
 
 
 def _chances(counts: np.ndarray) -> np.ndarray:
