@@ -117,16 +117,19 @@ def frequency_classes(counts: np.ndarray) -> np.ndarray:
     measured by how much such sums vary: tokens of one document stay in the lowest classes.
     """
     mean = counts.mean()
-    excess = np.maximum(counts - mean, 0) / np.sqrt(mean + 1)
-    return np.minimum(np.ceil(2 * np.log2(1 + excess)), 31).astype(np.uint8)
+    least = mean + (2 ** (np.arange(31) / 2) - 1) * np.sqrt(mean + 1)
+    found = np.empty(len(counts), np.uint8)
+    for at in range(0, len(counts), _BLOCK):
+        found[at : at + _BLOCK] = np.searchsorted(least, counts[at : at + _BLOCK])
+    return found
 
 
 def _token_classes(docs: DataFrame) -> np.ndarray:
     """The frequency class of each cell over all documents; the table has one size for any input."""
     local = docs.select("text").mapInArrow(_local_counts, "block int, counts binary")
-    counts = np.zeros((CELLS // _BLOCK, _BLOCK), np.int64)
+    counts = np.zeros((CELLS // _BLOCK, _BLOCK), np.uint32)
     for row in local.repartition("block").mapInArrow(_sum_counts, "block int, counts binary").toLocalIterator():
-        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
+        counts[row["block"]] = np.minimum(np.frombuffer(row["counts"], np.int64), 0xFFFFFFFF)
     return frequency_classes(counts.ravel())
 
 
