@@ -41,14 +41,18 @@ MARKS = np.array([bool(ALONE[c]) and unicodedata.category(chr(c))[0] in "PZ" for
 
 @dataclass
 class Items:
-    """Benchmark items as word hashes, and the pieces to look up."""
+    """Benchmark items as word hashes, and the pieces to look up.
+
+    ``keys`` are the hashes of the pieces' first words, sorted; ``piece_sizes`` has the lengths of the pieces
+    with each key, and ``pieces`` the items with each piece and its place there.
+    """
 
     ids: list
     words: list[np.ndarray]
     budgets: list[int]
     keys: np.ndarray = field(default_factory=lambda: np.zeros(0, np.uint64))
-    piece_item: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
-    piece_at: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    piece_sizes: dict[int, set[int]] = field(default_factory=dict)
+    pieces: dict[bytes, list[tuple[int, int]]] = field(default_factory=dict)
     lengths: list[int] = field(default_factory=list)
 
 
@@ -89,7 +93,7 @@ def cut_items(ids: list, texts: list[str | None], error_share: float = ERROR_SHA
     An item too short for two pieces has no budget, and one shorter than a piece is looked up whole.
     """
     words, starts = _word_hashes(pa.array(texts, pa.string()))
-    items, pieces = Items([], [], []), []
+    items = Items([], [], [])
     for name, a, b in zip(ids, starts, starts[1:]):
         n = int(b - a)
         if not n:
@@ -98,21 +102,28 @@ def cut_items(ids: list, texts: list[str | None], error_share: float = ERROR_SHA
         size = min(n, PIECE_WORDS)
         own = words[a:b]
         for i in range(budget + 1):
-            at = i * n // (budget + 1)
-            key = runs(own[at : at + size], np.array([0, size]), size)[0][0]
-            pieces.append((key, len(items.ids), at))
+            at, end = i * n // (budget + 1), (i + 1) * n // (budget + 1)
+            key = int(runs(own[at : at + size], np.array([0, size]), size)[0][0])
+            items.piece_sizes.setdefault(key, set()).add(end - at)
+            items.pieces.setdefault(own[at:end].tobytes(), []).append((len(items.ids), at))
         items.ids.append(name)
         items.words.append(own)
         items.budgets.append(budget)
     items.lengths = sorted({min(len(w), PIECE_WORDS) for w in items.words})
-    if pieces:
-        pieces.sort()
-        items.keys = np.array([p[0] for p in pieces], np.uint64)
-        items.piece_item = np.array([p[1] for p in pieces])
-        items.piece_at = np.array([p[2] for p in pieces])
+    items.keys = np.array(sorted(items.piece_sizes), np.uint64)
     return items
 
 
+def item_sizes(benchmark: DataFrame) -> DataFrame:
+    """Add ``item_words`` to the items, as the search counts words; a null text has none."""
+
+    @F.arrow_udf("int")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array(np.diff(_word_hashes(texts)[1]), pa.int32())
+
+    return benchmark.withColumn("item_words", count("text"))
+
+
 def best_match(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     """Least edit distance of ``pattern`` to any part of ``text``, and where that part ends (Myers 1999)."""
     m = len(pattern)
@@ -142,17 +153,16 @@ def _matches(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, int, int
     starts, ends = _bounds(data, offsets)
     words, bounds = hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
     keys, at = map(np.concatenate, zip(*[runs(words, bounds, n) for n in items.lengths]))
-    low = np.searchsorted(items.keys, keys)
-    hit = np.flatnonzero(items.keys[np.minimum(low, len(items.keys) - 1)] == keys)
+    low = np.minimum(np.searchsorted(items.keys, keys), len(items.keys) - 1)
+    hit = np.flatnonzero(items.keys[low] == keys)
     owner = np.searchsorted(bounds, at[hit], "right") - 1
     found: dict[tuple[int, int], tuple[int, int, int]] = {}
     done = set()
-    for h, doc in zip(hit.tolist(), owner.tolist()):
-        piece = int(low[h])
-        while piece < len(items.keys) and items.keys[piece] == keys[h]:
-            item = int(items.piece_item[piece])
-            begin = int(at[h]) - int(items.piece_at[piece])
-            piece += 1
+    for key, place, doc in zip(keys[hit].tolist(), at[hit].tolist(), owner.tolist()):
+        # The whole piece must stand here, so items that merely begin alike cost nothing.
+        whole = [words[place : min(place + n, int(bounds[doc + 1]))].tobytes() for n in items.piece_sizes[key]]
+        for item, offset in (i for piece in set(whole) for i in items.pieces.get(piece, ())):
+            begin = place - offset
             if (doc, item, begin) in done or found.get((doc, item), (1,))[0] == 0:
                 continue
             done.add((doc, item, begin))

@@ -110,12 +110,14 @@ def shard_documents(
     target_bytes: int | None = None,
     text: str = "text",
     metadata: Sequence[str] = ("source", "lang"),
+    seed: int | None = None,
 ) -> DataFrame:
     """Give every document a shard and a slot in it; give either ``shards`` or ``target_bytes``.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes plus ``ROW_OVERHEAD``),
     ``text_crc32``, ``shard`` and ``slot``, which counts each shard's rows
-    from 0 by ``doc_id``. Equal texts share a shard, also where one text
+    from 0 by ``doc_id``. With a ``seed``, slots follow an order drawn by it in which repeated rows lie
+    apart, and ``copy`` numbers these from 1. Equal texts share a shard, also where one text
     outweighs a shard; a null text counts as empty. The dimensions of the
     tree are the text's length and the string columns ``metadata``, of which
     equal texts take the smallest value. Repeated rows each get a slot, an
@@ -146,9 +148,11 @@ def shard_documents(
         total = groups.agg(F.sum("weight")).first()[0] or 0
         shards = max(1, math.ceil(total / target_bytes))
     placed = kd_shards(groups, [*dims, "length"], shards).select(*key, "shard")
-    return with_positions(
-        rows.select("doc_id", *key).join(placed, key), ["shard"], ["doc_id", "text_hash"], "slot"
-    ).select("doc_id", "size", "text_crc32", "shard", "slot")
+    rows, columns, order = rows.select("doc_id", *key), ["doc_id", "size", "text_crc32", "shard", "slot"], ["doc_id", "text_hash"]
+    if seed is not None:
+        rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy("size")))
+        columns, order = [*columns, "text_hash", "copy"], [F.xxhash64(F.lit(seed), "doc_id", "text_hash", "copy")]
+    return with_positions(rows.join(placed, key), ["shard"], order, "slot").select(*columns)
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:

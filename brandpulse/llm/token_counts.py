@@ -60,9 +60,10 @@ def count_tokens(
 
     missing.mapInArrow(encode, schema).write.mode("append").parquet(path)
     counts = spark.read.schema(schema).parquet(path).groupBy("content").agg(F.max("n_tokens").alias("n_tokens"))
-    kept = [c for c in docs.columns if c != "n_tokens"]
-    keyed = docs.select(*kept, digest.alias("_content"))
-    return keyed.join(counts, keyed["_content"] == counts["content"]).select(*kept, "n_tokens")
+    # Columns go by their place, so that none of them clashes with those of the counts.
+    kept = {f"c{i}": c for i, c in enumerate(docs.columns) if c != "n_tokens"}
+    keyed = docs.select(*[F.col(f"`{c}`").alias(place) for place, c in kept.items()], digest.alias("content"))
+    return keyed.join(counts, "content").select(*[F.col(place).alias(c) for place, c in kept.items()], "n_tokens")
 
 
 def document_token_counts(
