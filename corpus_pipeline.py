@@ -9,6 +9,8 @@ from brandpulse.llm import decontamination, mixing, quality, shards, similar_set
 from brandpulse.session import table_path
 from brandpulse.sources.sinks import materialize
 
+LEAST_ITEM_WORDS = 8
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier takes for bad ones."""
@@ -43,8 +45,15 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
-    benchmark = spark.read.parquet(table_path(source_dir, "benchmark"))
+    """Drop the documents that hold a passage of the benchmark.
+
+    Items of fewer than ``LEAST_ITEM_WORDS`` words stand in many texts by chance; they drop nothing and are
+    listed in the stored table ``benchmark-items-left-out``.
+    """
+    benchmark = decontamination.item_sizes(spark.read.parquet(table_path(source_dir, "benchmark")))
+    short = F.col("item_words") < LEAST_ITEM_WORDS
+    materialize(benchmark.filter(short), "benchmark-items-left-out")
+    benchmark = benchmark.filter(~short)
     # Whether a text holds a passage depends on the text alone, while ids may be missing or repeated.
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     found = decontamination.find_benchmark_passages(texts, benchmark).select(F.col("doc_id").alias("text_hash"))
@@ -59,8 +68,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Give every row its shard of about 32 MB of text and its slot there."""
-    return shards.shard_documents(docs, target_bytes=32 << 20)
+    """Give every row its ``shard`` of about 32 MB of text, its ``slot`` there in a random order, and the number of its ``copy``."""
+    placed = shards.shard_documents(docs, target_bytes=32 << 20, seed=1).select("doc_id", "text_hash", "shard", "slot", "copy")
+    # Copies of a row have one text: it moves once and meets all their places.
+    texts = docs.withColumn("text_hash", F.xxhash64(F.coalesce("text", F.lit("")))).dropDuplicates(["doc_id", "text_hash"])
+    same = texts["doc_id"].eqNullSafe(placed["doc_id"]) & (texts["text_hash"] == placed["text_hash"])
+    return texts.join(placed, same).select(*[texts[c] for c in docs.columns], "shard", "slot", "copy")
 
 
 STAGES = [
