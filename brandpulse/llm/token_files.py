@@ -39,6 +39,7 @@ def write_token_table(docs: DataFrame, tokenizer: bytes, path: str, text: str =
     data = spark.sparkContext.broadcast(tokenizer)
     id_type = docs.schema["doc_id"].dataType
     names = ["doc_ids", "lengths", "n_ids", "blocks"]
+    closing = np.array([end_id], np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,7 +47,7 @@ def write_token_table(docs: DataFrame, tokenizer: bytes, path: str, text: str =
                 part = batch.slice(start, end - start)
                 ids = encoder(data.value).encode(part["text"].to_pylist())
                 lengths = [len(i) + 1 for i in ids]
-                joined = np.concatenate([x for i in ids for x in (i, [end_id])]).astype(np.int64)
+                joined = np.concatenate([x for i in ids for x in (i, closing)])
                 one = [
                     pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part["doc_id"]),
                     pa.array([lengths], pa.list_(pa.int64())),
@@ -71,6 +72,15 @@ def write_token_table(docs: DataFrame, tokenizer: bytes, path: str, text: str =
     chunks.join(starts, "place").drop("place").write.parquet(path)
 
 
+def _stored(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray, int]]:
+    """For each chunk its documents, where the ids of each begin and end, all ids, and the tokens before the chunk."""
+    for batch in batches:
+        for row in range(batch.num_rows):
+            offsets = np.concatenate([[0], np.cumsum(batch["lengths"][row].values.to_numpy())]).astype(np.int64)
+            ids = decode_ids(batch["blocks"][row].as_py(), int(offsets[-1]))
+            yield batch["doc_ids"][row].values, offsets, ids, batch["start"][row].as_py()
+
+
 def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a token table: ``doc_id``, ``start`` (tokens of all before it) and ``ids``."""
     table = spark.read.parquet(path)
@@ -78,38 +88,32 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     kind = to_arrow_type(id_type)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                lengths = np.array(batch["lengths"][row].as_py())
-                ids = decode_ids(batch["blocks"][row].as_py(), int(lengths.sum()))
-                offsets = np.concatenate([[0], np.cumsum(lengths)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch["doc_ids"][row].values.cast(kind),
-                        pa.array(offsets[:-1] + batch["start"][row].as_py()),
-                        pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32())),
-                    ],
-                    ["doc_id", "start", "ids"],
-                )
+        for doc_ids, offsets, ids, start in _stored(batches):
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+            columns = [doc_ids.cast(kind), pa.array(offsets[:-1] + start), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
     return table.mapInArrow(decode, f"doc_id {id_type.simpleString()}, start long, ids array<int>")
 
 
-def with_id_checksum(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``start``, ``n_tokens`` and the CRC-32 of the ids as little-endian 32-bit numbers."""
+def token_checksums(spark: SparkSession, path: str) -> DataFrame:
+    """Every document of a token table with the number and the checksum of its stored ids.
+
+    Returns ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, the CRC-32 of the ids as little-endian
+    32-bit numbers. The ids are read back and checked in the same task, so that none of them moves.
+    """
+    table = spark.read.parquet(path)
+    id_type = table.schema["doc_ids"].dataType.elementType
+    kind = to_arrow_type(id_type)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"]
-            offsets, values = ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
-            sums = [zlib.crc32(values[a:b].tobytes()) for a, b in zip(offsets, offsets[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["start"], pa.array(np.diff(offsets).astype(np.int64)), pa.array(sums, pa.int64())],
-                ["doc_id", "start", "n_tokens", "ids_crc32"],
-            )
+        for doc_ids, offsets, ids, start in _stored(batches):
+            values = ids.astype("<u4")
+            sums = [zlib.crc32(values[a:b]) for a, b in zip(offsets, offsets[1:])]
+            columns = [doc_ids.cast(kind), *(pa.array(x, pa.int64()) for x in (offsets[:-1] + start, np.diff(offsets), sums))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    return documents.mapInArrow(check, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")
+    return table.mapInArrow(check, f"doc_id {id_type.simpleString()}, start long, n_tokens long, ids_crc32 long")
 
 
 def document_tokens(
@@ -121,4 +125,4 @@ def document_tokens(
         tokenizer = f.read()
     path = f"{out_dir or shared_dir(spark)}/tokens-{new_run_id()}"
     write_token_table(spark.read.parquet(table_path(source_dir, "documents")), tokenizer, path)
-    return with_id_checksum(read_token_table(spark, path))
+    return token_checksums(spark, path)

@@ -20,6 +20,8 @@ PART = re.compile(r"\s*\S+(?:[^\S \t\r\n]\s*\S*)*|\s+")
 #: Parts that a worker process remembers, and the longest that it does.
 MAX_PARTS = 600_000
 MAX_PART_LENGTH = 64
+#: Parts that go to the tokenizer at once; its own results take about a kilobyte for each.
+PARTS_AT_ONCE = 10_000
 
 
 class TextEncoder:
@@ -33,7 +35,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_parts = self._splits_at_spaces()
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
         self.lengths: dict[str, int] = {}
 
     def _splits_at_spaces(self) -> bool:
@@ -45,9 +47,16 @@ class TextEncoder:
         ) and "ByteLevel" in str(self.tokenizer.pre_tokenizer)
 
     def _whole(self, texts: list[str]) -> list[np.ndarray]:
-        encoded = self.tokenizer.encode_batch(texts, add_special_tokens=False)
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32) for e in encoded]
 
+    def _packed(self, parts: list[str]) -> list[bytes]:
+        """Ids of each part as bytes, which take less memory than arrays and are joined faster."""
+        found: list[bytes] = []
+        for start in range(0, len(parts), PARTS_AT_ONCE):
+            found += [ids.tobytes() for ids in self._whole(parts[start : start + PARTS_AT_ONCE])]
+        return found
+
     def _look_up(self, texts: list[str], known: dict, work) -> list[list]:
         """The result of ``work`` for each part of each text, done once for each part."""
         split = [PART.findall(t) for t in texts]
@@ -66,8 +75,7 @@ class TextEncoder:
         """Ids of each text."""
         if not self.by_parts:
             return self._whole(texts)
-        none = np.zeros(0, np.uint32)
-        return [np.concatenate([none, *parts]) for parts in self._look_up(texts, self.known, self._whole)]
+        return [np.frombuffer(b"".join(parts), np.uint32) for parts in self._look_up(texts, self.known, self._packed)]
 
     def count(self, texts: list[str]) -> list[int]:
         """Number of ids of each text."""

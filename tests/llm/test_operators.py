@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -85,8 +86,11 @@ def test_tree_splits_at_weighted_medians(spark):
     assert all(abs(r["weight"] - 8000 / 5) < 40 for r in placed)
 
 
-def test_ids_survive_the_coder():
-    ids = np.random.default_rng(1).zipf(1.3, 5000) % 49_000
+@pytest.mark.parametrize("largest", [1, 49_000, 200_000, (1 << 31) - 1])
+def test_ids_survive_the_coder(largest):
+    ids = np.random.default_rng(1).zipf(1.3, 5000) % (largest + 1)
+    ids[3000:3500] = ids[:500]
+    ids[4000:] = largest
     blocks = id_coder.encode_ids(ids)
     assert (id_coder.decode_ids(blocks, len(ids)) == ids).all()
     damaged = bytearray(blocks[0])
@@ -110,6 +114,11 @@ def test_tokens_match_the_library(spark, docs, tmp_path):
     token_files.write_token_table(docs, data, str(tmp_path / "tokens"))
     stored = token_files.read_token_table(spark, str(tmp_path / "tokens")).collect()
     assert {r["doc_id"]: r["ids"] for r in stored} == {i: [*x, 1] for i, x in expected.items()}
+    rows, start = [], 0
+    for doc_id, ids in expected.items():
+        rows.append((doc_id, start, len(ids) + 1, zlib.crc32(np.array([*ids, 1], "<u4").tobytes())))
+        start += len(ids) + 1
+    assert sorted(map(tuple, token_files.token_checksums(spark, str(tmp_path / "tokens")).collect())) == rows
 
 
 def test_parts_give_the_ids_of_the_whole_text():
