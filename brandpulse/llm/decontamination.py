@@ -56,9 +56,9 @@ class Items:
     lengths: list[int] = field(default_factory=list)
 
 
-def _bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spaced_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = BETWEEN) -> tuple[np.ndarray, np.ndarray]:
     """First byte and end of each word; in scripts without spaces, of each character."""
-    starts, ends = word_bounds(data, offsets, BETWEEN)
+    starts, ends = word_bounds(data, offsets, between)
     n = len(data)
     lead = np.flatnonzero(data >= 0xE0)
     lead = lead[lead + 3 + (data[lead] >= 0xF0) <= n]
@@ -83,7 +83,7 @@ def _bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = text_bytes(texts)
-    starts, ends = _bounds(data, offsets)
+    starts, ends = spaced_bounds(data, offsets)
     return hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
 
 
@@ -150,7 +150,7 @@ def best_match(pattern: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 def _matches(texts: pa.Array, items: Items) -> Iterator[tuple[int, int, int, int, int]]:
     """Text, item, distance, and first and last byte of each item found in each text, at its best place."""
     data, offsets = text_bytes(texts)
-    starts, ends = _bounds(data, offsets)
+    starts, ends = spaced_bounds(data, offsets)
     words, bounds = hash_spans(data, starts, ends), np.searchsorted(starts, offsets)
     keys, at = map(np.concatenate, zip(*[runs(words, bounds, n) for n in items.lengths]))
     low = np.minimum(np.searchsorted(items.keys, keys), len(items.keys) - 1)

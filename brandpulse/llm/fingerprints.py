@@ -4,6 +4,7 @@ Order MinHash: every run of words gets the number of its occurrence, so that
 repeated runs differ. Each of ``HASHES`` hash functions selects the two
 smallest of a text's runs, and hashes the pair in the order in which the two
 stand in the text. Unlike plain MinHash, moved passages so change the fingerprint.
+In scripts without spaces, each character counts as a word.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brandpulse.llm.words import BASE, hash_words, mix, runs, slices
+from brandpulse.llm.decontamination import spaced_bounds
+from brandpulse.llm.words import BASE, SPACES, hash_spans, mix, runs, slices, text_bytes
 
 RUN_WORDS = 2
 HASHES = 64
@@ -39,7 +41,9 @@ def _numbered(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def order_minhash(texts: pa.Array) -> np.ndarray:
     """A row of ``HASHES`` 16-bit numbers for each text; all are 0 for a text without words."""
-    words, starts = hash_words(texts, lower=False)
+    data, offsets = text_bytes(texts)
+    firsts, ends = spaced_bounds(data, offsets, SPACES)
+    words, starts = hash_spans(data, firsts, ends, lower=False), np.searchsorted(firsts, offsets)
     tokens, at = runs(words, starts, RUN_WORDS)
     # Texts of one word have that word as their only run.
     single = starts[:-1][np.diff(starts) == 1]
