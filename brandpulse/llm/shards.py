@@ -27,9 +27,8 @@ BROADCAST_NODES = 1 << 16
 
 
 def text_as_number(col: Column) -> Column:
-    """The first six UTF-8 bytes of a string as a number, so that its order is kept; null is -1."""
-    prefix = F.rpad(F.hex(F.substring(F.encode(col, "UTF-8"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(prefix, 16, 10).cast("double"), F.lit(-1.0))
+    """A string's place along its dimension, drawn by a hash of all of it, as names have no order that matters; null is -1."""
+    return F.when(col.isNull(), -1.0).otherwise(F.shiftrightunsigned(F.xxhash64(col), 12).cast("double"))
 
 
 def _reached(rows: DataFrame, bin_column: str, target: str, columns: Sequence[str]) -> DataFrame:
