@@ -177,17 +177,18 @@ def with_risk_owner(
     owner: str | None,
     preferred: str = s.DEFAULT_PREFERRED_OWNER,
 ) -> DataFrame:
-    """Scored rows with ``_risk_owner``: ``owner``, or each dataset's default owner.
+    """Scored rows with ``_risk_owner``: ``owner``, or null but for rows of their dataset's default owner.
 
     Without an owner the report follows the upload app: the preferred name or
     its escaped forms, else the dataset's first owner in code-point order.
+    Rows are joined by dataset and owner, so a large dataset is spread over many tasks.
     """
     if owner is not None:
         return scored.withColumn("_risk_owner", F.lit(owner))
     defaults = own.default_owner(usable, preferred).select(
-        "dataset_id", F.col("owner").alias("_risk_owner")
+        "dataset_id", F.col("owner").alias("brand_owner"), F.col("owner").alias("_risk_owner")
     )
-    return scored.join(defaults, "dataset_id", "left")
+    return scored.join(defaults, ["dataset_id", "brand_owner"], "left")
 
 
 def _scored_with_owner(spark: SparkSession, source_dir: str, owner: str | None) -> DataFrame:
