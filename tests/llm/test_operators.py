@@ -223,3 +223,10 @@ def test_copies_and_leaks_go_whatever_their_ids(spark, tmp_path):
     spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     clean = [tuple(r) for r in corpus_pipeline.drop_leaks(spark, table, str(tmp_path)).collect()]
     assert sorted(clean, key=str) == sorted([r for r in rows if question not in (r[1] or "")], key=str)
+
+
+def test_names_with_one_beginning_are_told_apart(spark):
+    names = ["common_crawl_a", "common_crawl_b", "", None]
+    rows = spark.createDataFrame([(n,) for n in names * 2], "name string")
+    places = [r[0] for r in rows.select(shards.text_as_number(F.col("name"))).collect()]
+    assert places[:4] == places[4:] and len(set(places)) == 4
