@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from brandpulse import schema as s
 from brandpulse.operators.ordering import with_positions
+from brandpulse.sources.sinks import materialize
 
 REPORT_KEY = ["category", "brand", "country"]
 
@@ -58,6 +59,8 @@ def version_cells(versions: DataFrame, current: DataFrame, earlier: DataFrame) -
     ``current`` holds the cells of every dataset's last version, ``earlier``
     those of replaced versions with their ``digest``.
     """
+    # Stored, so that its small size is known and it goes to the cells, not the cells to it.
+    versions = materialize(versions.select("dataset_id", "digest", "is_last"), "versions")
     last = current.join(versions.filter("is_last").select("dataset_id", "digest"), "dataset_id")
     replaced = earlier.join(versions.filter("not is_last").select("dataset_id", "digest"), ["dataset_id", "digest"], "left_semi")
     columns = [f.name for f in s.SHEET_CELLS.fields if f.name != "dataset_id"]

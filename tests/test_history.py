@@ -114,3 +114,15 @@ def test_a_stopped_run_is_finished_by_the_next(spark, few_workbooks, expected_re
     monkeypatch.undo()
     found = stream.current_reports(spark, few_workbooks, str(tmp_path))
     assert_same_rows(found.collect(), expected_reports, found.columns)
+
+
+def test_cells_are_not_moved_to_the_version_list(spark):
+    """The list is stored first: planned as a small table, it is sent to the cells."""
+    uploads = spark.createDataFrame([("d", "new", 1), ("d", "old", 0)], "dataset_id string, digest string, version long")
+    versions = uploads.groupBy("dataset_id", "digest").agg(F.max(F.col("version") == 1).alias("is_last"))
+    cell = "dataset_id string, sheet string, sheet_idx int, row_idx long, col_idx int, text string, number double"
+    current = spark.createDataFrame([("d", "s", 0, 0, 0, "now", None)], cell)
+    earlier = spark.createDataFrame([("d", "s", 0, 0, 0, "then", None, "old"), ("d", "s", 0, 0, 0, "stray", None, "gone")], f"{cell}, digest string")
+    cells = uv.version_cells(versions, current, earlier)
+    assert {(r.digest, r.text) for r in uv.with_version(cells).collect()} == {("new", "now"), ("old", "then")}
+    assert "Aggregate" not in cells._jdf.queryExecution().optimizedPlan().toString()
