@@ -7,12 +7,15 @@ header is ever collected to the driver. ``dataset_id`` is in every key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brandpulse import schema as s
 from brandpulse.functions import rules
 from brandpulse.functions.missing import classify_cells
+from brandpulse.sources.sinks import materialize
 
 PENETRATION = "penetration"
 DRIVERS = "drivers"
@@ -219,8 +222,16 @@ def stray_measure_text(rcells: DataFrame, headers: DataFrame) -> DataFrame:
     data = rcells.filter(
         (F.col("kind") == "text")
         & (
-            ((F.col("role") == PENETRATION) & (F.col("row_idx") >= PEN_FIRST_DATA_ROW))
-            | ((F.col("role") == DRIVERS) & (F.col("row_idx") >= DRV_FIRST_DATA_ROW))
+            (
+                (F.col("role") == PENETRATION)
+                & (F.col("row_idx") >= PEN_FIRST_DATA_ROW)
+                & (F.col("col_idx") >= PEN_DIMENSION_COLS)
+            )
+            | (
+                (F.col("role") == DRIVERS)
+                & (F.col("row_idx") >= DRV_FIRST_DATA_ROW)
+                & (F.col("col_idx") >= DRV_DIMENSION_COLS)
+            )
         )
     )
     return data.join(measure_cols, ["dataset_id", "role", "col_idx"], "inner").select(
@@ -277,8 +288,11 @@ def header_violations(
 # ---------------------------------------------------------------- reshaping
 
 
-def split_dimensions(rcells: DataFrame) -> DataFrame:
-    """Each penetration data row's number and its seven dimension labels, by position."""
+def split_dimensions(rcells: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Each penetration data row's number and its seven dimension labels, by position.
+
+    ``carry`` may name ``row_idx``, to join on without another shuffle.
+    """
     data = _role(rcells, PENETRATION).filter(F.col("row_idx") >= PEN_FIRST_DATA_ROW)
     dims = [
         F.max(F.when((F.col("col_idx") == i) & (F.col("kind") != "missing"), F.col("text"))).alias(name)
@@ -286,6 +300,7 @@ def split_dimensions(rcells: DataFrame) -> DataFrame:
     ]
     return data.groupBy("dataset_id", "row_idx").agg(*dims).select(
         "dataset_id",
+        *carry,
         (F.col("row_idx") - PEN_FIRST_DATA_ROW).cast("long").alias("row_id"),
         *s.PEN_DIMS,
     )
@@ -335,12 +350,11 @@ def load_penetration(rcells: DataFrame, labels: DataFrame, valid: DataFrame) ->
             for m in s.PEN_MEASURES
         ]
     )
-    dims = split_dimensions(data)
+    dims = split_dimensions(data.filter((F.col("col_idx") < PEN_DIMENSION_COLS) & (F.col("kind") != "missing")), ["row_idx"])
     not_blank = F.lit(True)
     for c in s.PEN_DIMS:
         not_blank = not_blank & F.col(c).isNotNull()
-    dims = dims.filter(not_blank).withColumn("row_idx", F.col("row_id") + PEN_FIRST_DATA_ROW)
-    return dims.join(measures, ["dataset_id", "row_idx"], "inner").select(
+    return dims.filter(not_blank).join(measures, ["dataset_id", "row_idx"], "inner").select(
         "dataset_id",
         "row_id",
         *s.PEN_DIMS,
@@ -377,8 +391,10 @@ def load_value_drivers(rcells: DataFrame, headers: DataFrame, valid: DataFrame)
     Datasets lacking a key column or a measure are held back. Missing keys
     read '0' and missing measures 0.0; repeated rows and keys are kept.
     """
-    wanted = len(DRV_KEY_HEADERS) + len(s.DRIVER_MEASURES)
-    placed = driver_columns(rcells, headers)
+    targets = [*s.DRIVER_KEYS, *s.DRIVER_MEASURES]
+    wanted = len(targets)
+    # Stored, so that its small size is known and it goes to the cells, not the cells to it.
+    placed = materialize(driver_columns(rcells, headers), "driver-columns")
     complete = (
         placed.groupBy("dataset_id")
         .agg(F.count(F.lit(1)).alias("_n"))
@@ -391,11 +407,16 @@ def load_value_drivers(rcells: DataFrame, headers: DataFrame, valid: DataFrame)
         .filter(F.col("row_idx") >= DRV_FIRST_DATA_ROW)
         .join(complete, "dataset_id", "left_semi")
     )
-    tagged = data.join(placed, ["dataset_id", "col_idx"], "left")
+    slots = placed.select("dataset_id", "col_idx", F.array_position(F.array(*map(F.lit, targets)), F.col("target")).cast("int").alias("_slot"))
+    # Cells are sorted by row before they are put together, so they keep only what a driver row needs.
+    is_key = (F.col("_slot") <= len(s.DRIVER_KEYS)) & (F.col("kind") != "missing")
+    tagged = data.join(slots, ["dataset_id", "col_idx"], "left").select(
+        "dataset_id", "row_idx", "_slot", F.when(is_key, F.col("text")).alias("_text"), "value"
+    )
     out = [
-        F.max(F.when((F.col("target") == k) & (F.col("kind") != "missing"), F.col("text"))).alias(k)
-        for k in s.DRIVER_KEYS
-    ] + [F.max(F.when(F.col("target") == m, F.col("value"))).alias(m) for m in s.DRIVER_MEASURES]
+        F.max(F.when(F.col("_slot") == i, F.col("_text" if name in s.DRIVER_KEYS else "value"))).alias(name)
+        for i, name in enumerate(targets, 1)
+    ]
     rows = tagged.groupBy("dataset_id", "row_idx").agg(*out)
     return rows.select(
         "dataset_id",

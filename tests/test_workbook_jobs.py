@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from brandpulse.operators import workbook as wb
 from brandpulse.plans import workbook_jobs as wj
 from brandpulse.plans import workbook_sql as q
 from tests.compare import assert_same_rows, duckdb_rows
@@ -49,3 +50,16 @@ def test_rules_match_expected_sql(spark, data_root, folder, name):
     got = job(spark, sf_dir).select("dataset_id", "rule").collect()
     cols, expected = duckdb_rows(sf_dir, sql)
     assert_same_rows(got, expected, cols)
+
+
+def test_driver_cells_are_not_moved_to_the_column_list(spark):
+    """The columns of each dataset are found and stored first: planned as a small table, they are sent to the cells."""
+    catalog = spark.createDataFrame([("d", 0, "KPI", None)], "dataset_id string, sheet_idx int, sheet string, error string")
+    cells = spark.createDataFrame(
+        [("d", "KPI", 0, 2, 0, "Countries", None), ("d", "KPI", 0, 3, 0, "FR", None)],
+        "dataset_id string, sheet string, sheet_idx int, row_idx long, col_idx int, text string, number double",
+    )
+    rcells = wb.role_cells(cells, catalog)
+    rows = wb.load_value_drivers(rcells, wb.resolve_headers(rcells), catalog.select("dataset_id"))
+    assert rows.collect() == []
+    assert "min(col_idx" not in rows._jdf.queryExecution().optimizedPlan().toString()
