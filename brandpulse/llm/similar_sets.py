@@ -100,37 +100,45 @@ def _local_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the counts of each block, one task's at a time."""
+    """Add up the counts of each block, one task's at a time, and all counts of the block."""
     sums = {}
     for batch in batches:
         for block, counts in zip(batch["block"].to_pylist(), batch["counts"].to_pylist()):
             sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.uint8).astype(np.int64)
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(sums, pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())], ["block", "counts"]
-    )
+    for block, counts in sums.items():
+        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "total": [counts.sum()], "counts": [counts.tobytes()]})
 
 
-def frequency_classes(counts: np.ndarray) -> np.ndarray:
+def frequency_classes(counts: np.ndarray, mean: float) -> np.ndarray:
     """Classes from 0 (no more documents than the average cell) to 31, growing with the logarithm of what lies beyond the average.
 
     Where many tokens share a cell, its count is the sum of all. The excess is therefore
     measured by how much such sums vary: tokens of one document stay in the lowest classes.
     """
-    mean = counts.mean()
     least = mean + (2 ** (np.arange(31) / 2) - 1) * np.sqrt(mean + 1)
-    found = np.empty(len(counts), np.uint8)
-    for at in range(0, len(counts), _BLOCK):
-        found[at : at + _BLOCK] = np.searchsorted(least, counts[at : at + _BLOCK])
-    return found
+    return np.searchsorted(least, counts).astype(np.uint8)
 
 
 def _token_classes(docs: DataFrame) -> np.ndarray:
-    """The frequency class of each cell over all documents; the table has one size for any input."""
+    """The frequency class of each cell over all documents; the table has one size for any input.
+
+    Only classes, of a byte each, come to the driver; the counts take eight times as much.
+    """
     local = docs.select("text").mapInArrow(_local_counts, "block int, counts binary")
-    counts = np.zeros((CELLS // _BLOCK, _BLOCK), np.uint32)
-    for row in local.repartition("block").mapInArrow(_sum_counts, "block int, counts binary").toLocalIterator():
-        counts[row["block"]] = np.minimum(np.frombuffer(row["counts"], np.int64), 0xFFFFFFFF)
-    return frequency_classes(counts.ravel())
+    with passing_stages(docs.sparkSession) as stage:
+        summed = local.repartition("block").mapInArrow(_sum_counts, "block int, total long, counts binary")
+        summed = stage(summed, "token-counts")
+        mean = (summed.agg(F.sum("total")).first()[0] or 0) / CELLS
+
+        def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [frequency_classes(np.frombuffer(c.as_py(), np.int64), mean).tobytes() for c in batch["counts"]]
+                yield pa.RecordBatch.from_arrays([batch["block"], pa.array(found, pa.binary())], ["block", "classes"])
+
+        classes = np.zeros((CELLS // _BLOCK, _BLOCK), np.uint8)
+        for row in summed.select("block", "counts").mapInArrow(classify, "block int, classes binary").toLocalIterator():
+            classes[row["block"]] = np.frombuffer(row["classes"], np.uint8)
+    return classes.ravel()
 
 
 def prefix_tokens(
@@ -240,9 +248,9 @@ def _apart(shared: DataFrame, roots: DataFrame) -> DataFrame:
     """The rows of tokens that documents of several components have, with the components' ``root``."""
     token = Window.partitionBy("token")
     return (
-        shared.select("token", "doc")
+        shared.select("token", "left", "doc")
         .join(roots, F.col("doc") == F.col("node"), "left")
-        .select("token", "doc", F.coalesce("root", "doc").alias("root"))
+        .select("token", "left", "doc", F.coalesce("root", "doc").alias("root"))
         .withColumn("apart", F.min("root").over(token) < F.max("root").over(token))
         .filter("apart")
         .drop("apart")
@@ -269,12 +277,18 @@ def _hub_pairs(shared: DataFrame, sketches: DataFrame, percent: int, turn: int)
 
 
 def _pairs_between(shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """All pairs of documents that share a token and are in different components."""
-    held = shared.join(sketches, "doc").select("token", "root", F.struct("doc", "n", "sketch").alias("of"))
+    """All pairs of documents that share a token and are in different components.
+
+    Two sets share nothing before their first common token, so at most what is left of the smaller
+    rest from there on. A row whose token leaves too little is not the first of a similar pair.
+    """
+    held = shared.join(sketches, "doc").select("token", "root", F.struct("doc", "n", "left", "sketch").alias("of"))
+    n_a, n_b = F.col("of_a.n"), F.col("of_b.n")
     return (
         held.toDF("token", "root_a", "of_a")
         .join(held.toDF("token", "root_b", "of_b"), "token")
         .filter("root_a < root_b")
+        .filter((100 + percent) * F.least("of_a.left", "of_b.left") >= percent * (n_a + n_b))
         .filter(_may_be_similar("of_a", "of_b", percent))
         .select(F.col("of_a.doc").alias("a"), F.col("of_b.doc").alias("b"))
         .distinct()
@@ -313,22 +327,26 @@ def similar_components(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
                 tokens, starts = shingle_sets(batch["text"].slice(start, end - start), SHINGLE_WORDS)
                 digests = text_sums(mix(tokens + np.uint64(1)), starts).view(np.int64)
                 chosen, owner = prefix_tokens(tokens, starts, 0, token_classes.value, percent)
+                # How many tokens of the set are at this place of the order or later.
+                left = np.diff(starts)[owner] - np.arange(len(owner)) + np.searchsorted(owner, owner)
                 # Of equal sets one is enough, so a text with very many copies doesn't flood its tokens.
                 once = np.zeros(len(digests), bool)
                 once[np.unique(digests, return_index=True)[1]] = True
-                chosen, owner = chosen[once[owner]], owner[once[owner]]
-                yield pa.RecordBatch.from_arrays([pa.array(chosen), pa.array(digests[owner])], ["token", "digest_1"])
+                chosen, left, owner = (values[once[owner]] for values in (chosen, left, owner))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(chosen), pa.array(left.astype(np.int32)), pa.array(digests[owner])], ["token", "left", "digest_1"]
+                )
 
     by_token = "over (partition by token)"
     shared = materialize(
         docs.select("text")
-        .mapInArrow(first_order, "token long, digest_1 long")
+        .mapInArrow(first_order, "token long, left int, digest_1 long")
         .withColumn("several", F.expr(f"min(digest_1) {by_token} <> max(digest_1) {by_token}"))
         .filter("several")
-        .select("token", "digest_1")
+        .select("token", "left", "digest_1")
         .distinct()
         .join(classes.select("digest_1", "doc"), "digest_1")
-        .select("token", "doc"),
+        .select("token", "left", "doc"),
         "shared-tokens",
     )
     sketches = classes.select("doc", "n", "sketch")

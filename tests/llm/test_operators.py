@@ -77,6 +77,16 @@ def test_a_shared_passage_links_no_other_texts(spark):
     assert found == {i: i % 1000 for i, _ in rows}
 
 
+def test_pairs_that_meet_too_late_are_no_candidates(spark):
+    """Sets of 100 that meet first where 85 tokens are left can't share three quarters; with 86 left they can."""
+    shared = spark.createDataFrame(
+        [(7, 85, 1, 1), (7, 100, 2, 2), (8, 86, 3, 3), (8, 100, 4, 4)], "token long, left int, doc long, root long"
+    )
+    sketches = spark.createDataFrame([(i, 100, [0] * similar_sets.SKETCH) for i in range(1, 5)], "doc long, n long, sketch array<long>")
+    found = similar_sets._pairs_between(shared, sketches, 75).collect()
+    assert [tuple(r) for r in found] == [(3, 4)]
+
+
 def test_tree_splits_at_weighted_medians(spark):
     """Shards weigh nearly the same, also where most rows share one value."""
     rows = [(i, 1 + i % 3, i * 37 % shards.TIE_BINS, 0.0 if i % 4 else float(i), 1.0) for i in range(4000)]
