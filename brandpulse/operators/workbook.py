@@ -408,17 +408,19 @@ def load_value_drivers(rcells: DataFrame, headers: DataFrame, valid: DataFrame)
         .join(complete, "dataset_id", "left_semi")
     )
     slots = placed.select("dataset_id", "col_idx", F.array_position(F.array(*map(F.lit, targets)), F.col("target")).cast("int").alias("_slot"))
-    # Cells are sorted by row before they are put together, so they keep only what a driver row needs.
-    is_key = (F.col("_slot") <= len(s.DRIVER_KEYS)) & (F.col("kind") != "missing")
-    tagged = data.join(slots, ["dataset_id", "col_idx"], "left").select(
-        "dataset_id", "row_idx", "_slot", F.when(is_key, F.col("text")).alias("_text"), "value"
-    )
-    out = [
-        F.max(F.when(F.col("_slot") == i, F.col("_text" if name in s.DRIVER_KEYS else "value"))).alias(name)
-        for i, name in enumerate(targets, 1)
-    ]
-    rows = tagged.groupBy("dataset_id", "row_idx").agg(*out)
-    return rows.select(
+    # Numbers are put together in a hash table with an entry for each row. Texts need their cells sorted, so
+    # they go apart from the numbers: a task sorts the cells of the three keys alone.
+    row = ["dataset_id", "row_idx"]
+    slot = {name: F.col("_slot") == i for i, name in enumerate(targets, 1)}
+    numbers = data.join(slots, ["dataset_id", "col_idx"], "left").groupBy(*row).agg(
+        *[F.max(F.when(slot[m], F.col("value"))).alias(m) for m in s.DRIVER_MEASURES]
+    )
+    key_slots = slots.filter(F.col("_slot") <= len(s.DRIVER_KEYS))
+    texts = data.filter((F.col("col_idx") < DRV_DIMENSION_COLS) & (F.col("kind") != "missing")).join(
+        key_slots, ["dataset_id", "col_idx"]
+    )
+    texts = texts.groupBy(*row).agg(*[F.max(F.when(slot[k], F.col("text"))).alias(k) for k in s.DRIVER_KEYS])
+    return numbers.join(texts, row, "left").select(
         "dataset_id",
         (F.col("row_idx") - DRV_FIRST_DATA_ROW).cast("long").alias("driver_row_id"),
         *[F.coalesce(F.col(k), F.lit("0")).alias(k) for k in s.DRIVER_KEYS],

@@ -63,3 +63,19 @@ def test_driver_cells_are_not_moved_to_the_column_list(spark):
     rows = wb.load_value_drivers(rcells, wb.resolve_headers(rcells), catalog.select("dataset_id"))
     assert rows.collect() == []
     assert "min(col_idx" not in rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_driver_numbers_are_not_sorted(spark):
+    """Numbers are put together by hashing; only the cells of text keys are sorted, so a task holds few of its cells."""
+    catalog = spark.createDataFrame([("d", 0, "KPI", None)], "dataset_id string, sheet_idx int, sheet string, error string")
+    cells = spark.createDataFrame(
+        [("d", "KPI", 0, 2, 0, "Countries", None)],
+        "dataset_id string, sheet string, sheet_idx int, row_idx long, col_idx int, text string, number double",
+    )
+    rcells = wb.role_cells(cells, catalog)
+    rows = wb.load_value_drivers(rcells, wb.resolve_headers(rcells), catalog.select("dataset_id"))
+    plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    of_rows = [line for line in plan if "Aggregate(key=[dataset_id" in line or "Aggregate(keys=[dataset_id" in line]
+    sorted_rows = [line for line in of_rows if "SortAggregate" in line and "row_idx" in line]
+    assert sorted_rows and not any("THEN value" in line for line in sorted_rows)
+    assert any("HashAggregate" in line and "THEN value" in line for line in of_rows)
